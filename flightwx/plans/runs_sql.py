@@ -135,12 +135,8 @@ staged_weather AS (
   QUALIFY row_number() OVER (PARTITION BY icao, local_datetime ORDER BY loaded_ts DESC) = 1
 )"""
 
-WEATHER_HISTORY_CTE = r"""
-weather_keyed AS (
-  SELECT a.airport_dk, w.* FROM staged_weather w JOIN airport_dim a ON w.icao = a.icao_code
-),
-weather_flagged AS (
-  SELECT airport_dk, local_datetime,
+# Weather flags, rounded temperature, gust and wind speed of a staged observation.
+WEATHER_FLAG_EXPRESSIONS = r"""
     CASE WHEN t_air_temperature < 0 THEN 1 WHEN t_air_temperature >= 0 THEN 0 END AS cold,
     CASE WHEN coalesce(lower(ww_present) LIKE '%rain%', false)
            OR coalesce(lower(ww_recent) LIKE '%rain%', false) THEN 1 ELSE 0 END AS rain,
@@ -156,7 +152,14 @@ weather_flagged AS (
            OR coalesce(lower(ww_present) LIKE '%mist%', false)
            OR coalesce(lower(ww_recent) LIKE '%mist%', false) THEN 1 ELSE 0 END AS fog_mist,
     CAST(round(t_air_temperature) AS INTEGER) AS t,
-    ff10_max_gust_value AS max_gws, ff_wind_speed AS w_speed
+    ff10_max_gust_value AS max_gws, ff_wind_speed AS w_speed"""
+
+WEATHER_HISTORY_CTE = r"""
+weather_keyed AS (
+  SELECT a.airport_dk, w.* FROM staged_weather w JOIN airport_dim a ON w.icao = a.icao_code
+),
+weather_flagged AS (
+  SELECT airport_dk, local_datetime, """ + WEATHER_FLAG_EXPRESSIONS + r"""
   FROM weather_keyed
 ),
 weather_history AS (
