@@ -31,7 +31,8 @@ def test_windows_are_partitioned(spark, small_dir):
 
 
 def test_scan_reads_only_needed_columns(spark, small_dir):
-    plan = physical_plan(feeds.run_late_arrivals(spark, small_dir))
+    plan = physical_plan(feeds.run_required_field_nulls(spark, small_dir))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
     assert scans and all("air_time" not in line and "ww_present" not in line
+                         and "tail_number" not in line
                          for line in scans)
