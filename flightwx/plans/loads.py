@@ -280,7 +280,7 @@ def load_flight_facts(spark: SparkSession, wh: Warehouse, dim: DataFrame,
 
 
 def read_facts(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    schema = schemas.FLIGHT_FACTS.add("flight_date", "date")
+    schema = schemas.FLIGHT_FACTS_STORED
     return wh.read(spark, *FACTS, schema).select(*schemas.FLIGHT_FACT_COLUMNS)
 
 

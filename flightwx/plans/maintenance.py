@@ -24,7 +24,7 @@ from flightwx.plans.runs import (
 LAYERS = [
     (loads.STAGED_FLIGHTS, [schemas.FLIGHTS_STAGING], schemas.STAGED_FLIGHTS),
     (loads.STAGED_WEATHER, [schemas.WEATHER_STAGING], schemas.STAGED_WEATHER),
-    (loads.FACTS, [schemas.FLIGHTS_DDS], schemas.FLIGHT_FACTS.add("flight_date", "date")),
+    (loads.FACTS, [schemas.FLIGHTS_DDS], schemas.FLIGHT_FACTS_STORED),
     (loads.HISTORY, [schemas.WEATHER_DDS], schemas.WEATHER_HISTORY),
 ]
 

@@ -199,3 +199,7 @@ FLIGHT_CONFLICTS = _struct(
 WEATHER_CONFLICTS = _struct(
     "loaded_ts timestamp_ntz, icao string, local_datetime timestamp_ntz, n_rows bigint, "
     "n_payloads bigint")
+
+# The stored detail-flight table also carries its partition column.
+FLIGHT_FACTS_STORED = T.StructType(list(FLIGHT_FACTS.fields)
+                                   + [T.StructField("flight_date", T.DateType())])
