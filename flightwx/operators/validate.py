@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from flightwx import schemas
 from flightwx.functions import (
-    clock_minutes, is_valid_clock, number_to_bool, parse_local_datetime, parse_us_date,
+    clock_minutes, number_to_bool, parse_local_datetime, parse_us_date,
 )
 
 ROW_ID = ["source_file", "loaded_ts", "line_no"]
@@ -53,36 +53,42 @@ def _too_long(limits: dict[str, int]) -> Column:
 
 def classify_flights(raw: DataFrame) -> DataFrame:
     """Raw flight rows with typed columns and ``reason``: 'bad_date', 'bad_clock',
-    'missing_required', 'too_long' (first failing rule) or NULL."""
-    flight_date = parse_us_date(F.col("flight_date"))
-    crs_text, dep_text = F.col("crs_dep_time"), F.col("dep_time")
-    dep_given = dep_text.isNotNull() & (dep_text != F.lit(""))
-    bad_clock = (crs_text.isNull() | ~is_valid_clock(crs_text)
-                 | (dep_given & ~F.coalesce(is_valid_clock(dep_text), F.lit(False))))
+    'missing_required', 'too_long' (first failing rule) or NULL.
+
+    Text is parsed once, in a first projection; the rules then test the parsed
+    values, so no parser runs twice per row."""
+    dep_text = F.col("dep_time")
+    parsed = raw.select(
+        "*",
+        parse_us_date(F.col("flight_date")).alias("_date"),
+        clock_minutes(F.col("crs_dep_time")).alias("_crs"),
+        clock_minutes(dep_text).alias("_dep"),
+        (dep_text.isNotNull() & (dep_text != F.lit(""))).alias("_dep_given"))
+    bad_clock = F.col("_crs").isNull() | (F.col("_dep_given") & F.col("_dep").isNull())
     missing = _any([F.col(c).isNull() for c in FLIGHT_REQUIRED
                     if c not in ("flight_date", "crs_dep_time")])
-    reason = (F.when(flight_date.isNull(), F.lit("bad_date"))
+    reason = (F.when(F.col("_date").isNull(), F.lit("bad_date"))
               .when(bad_clock, F.lit("bad_clock"))
               .when(missing, F.lit("missing_required"))
               .when(_too_long(FLIGHT_TEXT_LIMITS), F.lit("too_long")))
     typed = {
-        "flight_date": flight_date,
-        "dep_time": F.when(dep_given, clock_minutes(dep_text)),
-        "crs_dep_time": clock_minutes(crs_text),
+        "flight_date": F.col("_date"),
+        "dep_time": F.when(F.col("_dep_given"), F.col("_dep")),
+        "crs_dep_time": F.col("_crs"),
         "cancelled": number_to_bool(F.col("cancelled")),
     }
     cols = [typed.get(c, F.col(c)).alias(c) for c in schemas.STAGED_FLIGHT_PAYLOAD]
-    return raw.select(*ROW_ID, *cols, reason.alias("reason"))
+    return parsed.select(*ROW_ID, *cols, reason.alias("reason"))
 
 
 def classify_weather(raw: DataFrame) -> DataFrame:
     """Raw weather rows with the parsed local time and ``reason``: 'bad_time',
     'too_long' (first failing rule) or NULL."""
-    local = parse_local_datetime(F.col("local_datetime"))
-    reason = (F.when(local.isNull(), F.lit("bad_time"))
+    parsed = raw.select("*", parse_local_datetime(F.col("local_datetime")).alias("_local"))
+    reason = (F.when(F.col("_local").isNull(), F.lit("bad_time"))
               .when(_too_long(WEATHER_TEXT_LIMITS), F.lit("too_long")))
-    return raw.select(*ROW_ID, "station", local.alias("local_datetime"),
-                      *schemas.READING_COLUMNS, reason.alias("reason"))
+    return parsed.select(*ROW_ID, "station", F.col("_local").alias("local_datetime"),
+                         *schemas.READING_COLUMNS, reason.alias("reason"))
 
 
 def valid_rows(classified: DataFrame, columns: list[str]) -> DataFrame:

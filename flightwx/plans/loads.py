@@ -1,7 +1,8 @@
 """The incremental loads of the warehouse, layer by layer.
 
 Each load reads its consumer's cursor, fixes the bounds of the unprocessed
-rows, transforms them, rewrites only the partitions it touches, and appends
+rows, parses them once (the parsed batch is persisted, spilling to disk, for
+the quarantine, the conflict report and the upsert), transforms them, rewrites only the partitions it touches, and appends
 the new cursor last, so a load that fails before its cursor row is simply
 run again.  Re-applying a batch that was already written gives the same
 table, because the delivery upsert is idempotent.
@@ -23,6 +24,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,7 +116,7 @@ def load_staged_flights(spark: SparkSession, wh: Warehouse, raw: DataFrame,
     if batch.empty:
         return LoadResult(batch.consumer, batch, False)
     rows = cursors.batch_rows(raw, batch)
-    classified = classify_flights(rows)
+    classified = classify_flights(rows).persist(StorageLevel.MEMORY_AND_DISK)
     append(quarantined_rows(classified), wh.path(*FLIGHT_QUARANTINE))
     if home is not None:
         classified = classified.where(F.col("origin") == F.lit(home))
@@ -129,6 +131,7 @@ def load_staged_flights(spark: SparkSession, wh: Warehouse, raw: DataFrame,
     merged = upsert(touched.select(*schemas.STAGED_FLIGHT_COLUMNS), writes, schemas.FLIGHT_KEY)
     overwrite_partitions(spark, merged, wh.path(*STAGED_FLIGHTS), ["flight_date"],
                          wh.scratch("staged_flights"))
+    classified.unpersist()
     if move_cursor:
         advance_cursor(spark, wh, batch)
     return LoadResult(batch.consumer, batch, True)
@@ -145,7 +148,8 @@ def load_staged_weather(spark: SparkSession, wh: Warehouse, raw: DataFrame,
     batch = cursors.pending_batch(raw, read_log(spark, wh), schemas.WEATHER_STAGING, upto)
     if batch.empty:
         return LoadResult(batch.consumer, batch, False)
-    classified = classify_weather(cursors.batch_rows(raw, batch))
+    classified = classify_weather(cursors.batch_rows(raw, batch)).persist(
+        StorageLevel.MEMORY_AND_DISK)
     append(quarantined_rows(classified, ["station"]), wh.path(*WEATHER_QUARANTINE))
     typed = staged_weather_rows(valid_rows(classified, TYPED_WEATHER_COLUMNS))
     append(delivery_conflicts(typed, schemas.WEATHER_KEY, schemas.STAGED_WEATHER_COLUMNS)
@@ -160,6 +164,7 @@ def load_staged_weather(spark: SparkSession, wh: Warehouse, raw: DataFrame,
                     schemas.WEATHER_KEY)
     overwrite_partitions(spark, merged, wh.path(*STAGED_WEATHER), ["obs_date"],
                          wh.scratch("staged_weather"))
+    classified.unpersist()
     if move_cursor:
         advance_cursor(spark, wh, batch)
     return LoadResult(batch.consumer, batch, True)
