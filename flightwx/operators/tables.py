@@ -57,6 +57,23 @@ def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> N
     writer.parquet(path)
 
 
+def append_rows(df: DataFrame, path: str, target: T.StructType,
+                defaults: dict | None = None, partition_by: list[str] | None = None) -> None:
+    """Append ``df`` to a table of schema ``target``: columns are matched by name
+    and put in table order, omitted columns get their default (or NULL), and
+    values ``df`` carries, NULLs included, are kept."""
+    from pyspark.sql import functions as F
+
+    defaults = defaults or {}
+    cols = []
+    for field in target.fields:
+        if field.name in df.columns:
+            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.lit(defaults.get(field.name)).cast(field.dataType).alias(field.name))
+    append(df.select(*cols), path, partition_by)
+
+
 def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str,
                          partition_by: list[str], scratch: str) -> None:
     """Replace the partitions of ``path`` that ``df`` has rows for with those rows."""

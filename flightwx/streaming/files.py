@@ -22,7 +22,7 @@ def ingest_flight_files(spark: SparkSession, landing: str, out: str, checkpoint:
     """Parse every new flight file of ``landing`` into ``out``."""
     files = (spark.readStream.format("text").option("wholetext", "true")
              .option("maxFilesPerTrigger", max_files_per_trigger).load(landing)
-             .select(F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("source_file"),
+             .select(F.col("_metadata.file_name").alias("source_file"),
                      F.col("value").alias("content")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
