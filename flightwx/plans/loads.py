@@ -277,8 +277,17 @@ def load_flight_facts(spark: SparkSession, wh: Warehouse, dim: DataFrame,
     source = sorted({d + k * one for d in rebuilt for k in (-1, 0, 1)})
     facts = fact_rows(staged.where(F.col("flight_date").isin(source)), dim)
     facts = facts.where(F.col("flight_scheduled_date").isin(rebuilt))
+    scratch = wh.scratch("facts")
     overwrite_partitions(spark, facts.withColumn("flight_date", F.col("flight_scheduled_date")),
-                         wh.path(*FACTS), ["flight_date"], wh.scratch("facts"))
+                         wh.path(*FACTS), ["flight_date"], scratch)
+    # A stored date left without rows (all its flights collide) is emptied too.
+    kept = {r[0] for r in spark.read.parquet(scratch).select("flight_date").distinct().collect()}
+    stored = {r[0] for r in wh.read(spark, *FACTS, schemas.FLIGHT_FACTS_STORED)
+              .where(F.col("flight_date").isin(rebuilt)).select("flight_date").distinct()
+              .collect()}
+    for day in sorted(stored - kept):
+        empty = spark.createDataFrame([], schemas.FLIGHT_FACTS)
+        empty.write.mode("overwrite").parquet(f"{wh.path(*FACTS)}/flight_date={day.isoformat()}")
     if move_cursor:
         advance_cursor(spark, wh, batch)
     return LoadResult(batch.consumer, batch, True, {"dates": len(rebuilt)})

@@ -346,3 +346,21 @@ def run_approx_route_heavy_hitters(spark: SparkSession, sf_dir: str,
     return routes.where(F.col("_n") >= F.lit(share * total)).select(
         "origin_code", "dest_code", F.col("_n").cast("double").alias("approx_flights"))
 
+
+
+def run_route_weather_exposure(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per route and month: departures, and the share that left under
+    precipitation, under gusts of 10 m/s or more, or with no weather at all."""
+    mart = network_mart(Inputs(spark, sf_dir))
+    month = F.date_trunc("month", F.col("flight_dep_scheduled_ts")).cast("date")
+    grouped = mart.groupBy("origin_code", "dest_code", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("n_flights"),
+        F.count_if(precipitation()).alias("_precip"),
+        F.count_if(F.col("max_gws") >= 10).alias("_gusty"),
+        F.count_if(F.col("weather_type_dk").isNull()).alias("_unknown"))
+    n = F.col("n_flights")
+    return grouped.select(
+        "origin_code", "dest_code", "month", "n_flights",
+        (F.col("_precip") / n).alias("share_precipitation"),
+        (F.col("_gusty") / n).alias("share_gusts_10_plus"),
+        (F.col("_unknown") / n).alias("share_without_weather"))

@@ -190,3 +190,10 @@ SELECT CASE WHEN max_gws IS NULL THEN 'none' WHEN max_gws < 10 THEN 'under_10'
   count(*), (count(*) FILTER (WHERE cancelled = 1)) / count(*), avg(dep_delay_minutes)
 FROM mart GROUP BY band"""
 
+
+ROUTE_WEATHER_EXPOSURE_SQL = _with(*MART) + """
+SELECT origin_code, dest_code, CAST(date_trunc('month', flight_dep_scheduled_ts) AS DATE),
+  count(*), (count(*) FILTER (WHERE precipitation)) / count(*),
+  (count(*) FILTER (WHERE max_gws >= 10)) / count(*),
+  (count(*) FILTER (WHERE weather_type_dk IS NULL)) / count(*)
+FROM mart GROUP BY ALL"""

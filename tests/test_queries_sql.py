@@ -55,6 +55,8 @@ CASES = {
     "hourly_delay_profile": (reports.run_hourly_delay_profile,
                              reports_sql.HOURLY_DELAY_PROFILE_SQL),
     "gust_delay_buckets": (reports.run_gust_delay_buckets, reports_sql.GUST_DELAY_BUCKETS_SQL),
+    "route_weather_exposure": (reports.run_route_weather_exposure,
+                               reports_sql.ROUTE_WEATHER_EXPOSURE_SQL),
 }
 
 
