@@ -29,7 +29,8 @@ ROW_PARSED_FEEDS = ("flight_feed", "weather_feed", "feed_lines")
 def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
     """``df`` spread round-robin over the cluster when its scan yields fewer
     partitions than there are task slots (a feed delivered as one large file
-    with a single row group is read by one task).  A scan that is already
+    with a single row group is read by one task).  The copy is not persisted, so
+    each query still reads only the columns it needs.  A scan that is already
     parallel is left as it is, so large inputs pay nothing."""
     slots = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
