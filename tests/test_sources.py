@@ -15,10 +15,10 @@ from flightwx.sources import files
 FLIGHTS = "\n".join([
     "﻿Year,Quarter,Month,FlightDate,Airline,Tail,FlightNum,Origin,Dest,SchedDep,ActualDep,"
     "DelayMin,Cancelled,CancelCode,AirTime,Distance,WeatherDelay",
-    '2021,2,4,"04/01/2021","AA","N101","101","CMH","ORD","0559","0559",0.00,0.00,,55.00,296.00,',
-    '2021,2,4,"04/01/2021","AA","","104","CMH","ORD","0830","0830",0.00,0.00,,54.00,296.00,',
+    '2021,2,4,"04/01/2021","AA","N101","101","AAA","BBB","0559","0559",0.00,0.00,,55.00,296.00,',
+    '2021,2,4,"04/01/2021","AA","","104","AAA","BBB","0830","0830",0.00,0.00,,54.00,296.00,',
     '2021,2,4,"04/01/2021","A,A"',
-    '2021,2,4,"04/01/2021","AA","N9","9","CMH","ORD","0830","0830",n/a,0.00,,54.00,296.00,',
+    '2021,2,4,"04/01/2021","AA","N9","9","AAA","BBB","0830","0830",n/a,0.00,,54.00,296.00,',
 ]) + "\n"
 LOOKUP = 'Code,Description\n"A","Carrier"\n"B","Weather, ""severe"""\n\n'
 
