@@ -28,10 +28,15 @@ SAFE_PARTITION_VALUE = re.compile(r"^[A-Za-z0-9_.-]+$")
 
 
 class Warehouse:
-    """Folder layout of the warehouse: ``<root>/<layer>/<table>``."""
+    """Folder layout of the warehouse: ``<root>/<layer>/<table>``.
 
-    def __init__(self, root: str):
+    ``key_buckets`` splits each date partition of the staged flights into that
+    many sub-partitions by a hash of the flight key, so a correction rewrites
+    one bucket of a day instead of the whole day."""
+
+    def __init__(self, root: str, key_buckets: int = 1):
         self.root = root.rstrip("/")
+        self.key_buckets = max(1, int(key_buckets))
 
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"

@@ -7,16 +7,18 @@ the new cursor last, so a load that fails before its cursor row is simply
 run again.  Re-applying a batch that was already written gives the same
 table, because the delivery upsert is idempotent.
 
-=========================  ==================  ==============================
-table                      partitioned by      rewritten per run
-=========================  ==================  ==============================
-staging/flights            flight_date         dates the batch touches
-staging/weather            obs_date            dates the batch touches
-staging/<lookup>           (small, whole)      whole table
-detail/airport_weather     airport_dk          airports the batch touches
-detail/flights             flight_date         touched dates and neighbours
-mart/fact_departure        author              the author's slice
-=========================  ==================  ==============================
+=========================  ======================  ==========================
+table                      partitioned by          rewritten per run
+=========================  ======================  ==========================
+staging/flights            flight_date/key_bucket  buckets the batch touches
+staging/weather            obs_date                dates the batch touches
+staging/<lookup>           (small, whole)          whole table
+detail/airport_weather     airport_dk              airports the batch touches
+detail/flights             flight_date             touched dates, neighbours
+mart/fact_departure        author                  the author's slice
+=========================  ======================  ==========================
+
+The number of key buckets is fixed for the life of a warehouse.
 """
 
 from __future__ import annotations
@@ -123,13 +125,15 @@ def load_staged_flights(spark: SparkSession, wh: Warehouse, raw: DataFrame,
     typed = valid_rows(classified, TYPED_FLIGHT_COLUMNS)
     append(delivery_conflicts(typed, schemas.FLIGHT_KEY, schemas.STAGED_FLIGHT_PAYLOAD),
            wh.path(*FLIGHT_CONFLICTS))
-    writes = materialize(spark, delivery_writes(typed, schemas.FLIGHT_KEY,
-                                                schemas.STAGED_FLIGHT_PAYLOAD),
+    writes = delivery_writes(typed, schemas.FLIGHT_KEY, schemas.STAGED_FLIGHT_PAYLOAD)
+    writes = materialize(spark, writes.withColumn("key_bucket", key_bucket(wh)),
                          wh.scratch("flight_writes"))
-    current = wh.read(spark, *STAGED_FLIGHTS, schemas.STAGED_FLIGHTS)
-    touched = current.join(writes.select("flight_date").distinct(), "flight_date", "left_semi")
-    merged = upsert(touched.select(*schemas.STAGED_FLIGHT_COLUMNS), writes, schemas.FLIGHT_KEY)
-    overwrite_partitions(spark, merged, wh.path(*STAGED_FLIGHTS), ["flight_date"],
+    parts = ["flight_date", "key_bucket"]
+    current = wh.read(spark, *STAGED_FLIGHTS, schemas.STAGED_FLIGHTS_STORED)
+    touched = current.join(writes.select(*parts).distinct(), parts, "left_semi")
+    merged = upsert(touched.select(*schemas.STAGED_FLIGHT_COLUMNS, "key_bucket"), writes,
+                    schemas.FLIGHT_KEY)
+    overwrite_partitions(spark, merged, wh.path(*STAGED_FLIGHTS), parts,
                          wh.scratch("staged_flights"))
     classified.unpersist()
     if move_cursor:
@@ -137,6 +141,11 @@ def load_staged_flights(spark: SparkSession, wh: Warehouse, raw: DataFrame,
     return LoadResult(batch.consumer, batch, True)
 
 
+def key_bucket(wh: Warehouse) -> F.Column:
+    """The key-hash sub-partition of a staged flight (0 with one bucket)."""
+    return F.pmod(F.xxhash64(*schemas.FLIGHT_KEY), F.lit(wh.key_buckets)).cast("int")
+
+
 def staged_weather_rows(typed: DataFrame) -> DataFrame:
     return typed.withColumnRenamed("station", "icao")
 
@@ -266,7 +275,7 @@ def load_flight_facts(spark: SparkSession, wh: Warehouse, dim: DataFrame,
     """Rebuild the detail flights of the dates the staged batch touches and their
     neighbouring dates (a 24:00 departure shares its timestamp with the next
     day's 00:00), upserting them by date partition."""
-    staged = wh.read(spark, *STAGED_FLIGHTS, schemas.STAGED_FLIGHTS)
+    staged = wh.read(spark, *STAGED_FLIGHTS, schemas.STAGED_FLIGHTS_STORED)
     batch = cursors.pending_batch(staged, read_log(spark, wh), schemas.FLIGHTS_DDS)
     if batch.empty:
         return LoadResult(batch.consumer, batch, False)
@@ -304,7 +313,7 @@ def read_history(spark: SparkSession, wh: Warehouse) -> DataFrame:
 
 
 def read_staged_flights(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    return wh.read(spark, *STAGED_FLIGHTS, schemas.STAGED_FLIGHTS).select(
+    return wh.read(spark, *STAGED_FLIGHTS, schemas.STAGED_FLIGHTS_STORED).select(
         *schemas.STAGED_FLIGHT_COLUMNS)
 
 

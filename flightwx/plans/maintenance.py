@@ -22,7 +22,7 @@ from flightwx.plans.runs import (
 )
 
 LAYERS = [
-    (loads.STAGED_FLIGHTS, [schemas.FLIGHTS_STAGING], schemas.STAGED_FLIGHTS),
+    (loads.STAGED_FLIGHTS, [schemas.FLIGHTS_STAGING], schemas.STAGED_FLIGHTS_STORED),
     (loads.STAGED_WEATHER, [schemas.WEATHER_STAGING], schemas.STAGED_WEATHER),
     (loads.FACTS, [schemas.FLIGHTS_DDS], schemas.FLIGHT_FACTS_STORED),
     (loads.HISTORY, [schemas.WEATHER_DDS], schemas.WEATHER_HISTORY),

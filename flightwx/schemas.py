@@ -203,3 +203,7 @@ WEATHER_CONFLICTS = _struct(
 # The stored detail-flight table also carries its partition column.
 FLIGHT_FACTS_STORED = T.StructType(list(FLIGHT_FACTS.fields)
                                    + [T.StructField("flight_date", T.DateType())])
+
+# The stored staged-flight table also carries its key-hash sub-partition.
+STAGED_FLIGHTS_STORED = T.StructType(list(STAGED_FLIGHTS.fields)
+                                     + [T.StructField("key_bucket", T.IntegerType())])

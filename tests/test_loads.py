@@ -43,3 +43,16 @@ def test_flights_loaded_in_runs_equal_one_load(spark, small_dir):
         loads.load_staged_flights(spark, in_runs, inp.flights(), home, upto=upto)
     same_rows(loads.read_staged_flights(spark, once), loads.read_staged_flights(spark, in_runs))
     assert loads.read_log(spark, in_runs).count() == 5
+
+
+def test_key_buckets_do_not_change_the_staged_rows(spark, small_dir):
+    from flightwx.operators.tables import Warehouse
+
+    inp = Inputs(spark, small_dir)
+    home = busiest_origin(inp.flights())
+    one = fresh_warehouse(spark, "one_bucket")
+    loads.load_staged_flights(spark, one, inp.flights(), home)
+    many = Warehouse(fresh_warehouse(spark, "many_buckets").root, key_buckets=4)
+    for upto in maintenance.delivery_bounds(inp.flights(), 3):
+        loads.load_staged_flights(spark, many, inp.flights(), home, upto=upto)
+    same_rows(loads.read_staged_flights(spark, one), loads.read_staged_flights(spark, many))
