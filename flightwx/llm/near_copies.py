@@ -8,9 +8,9 @@ weighted Jaccard similarity.  Only the early darts are thrown, about as many as
 signature needs, so long documents cost little more than reading them.
 
 Documents that agree in a whole band of coordinates may be near copies.  In each such
-bucket all documents are compared with the most typical one, not with each other; further
-rounds take the next most typical one where documents of several groups remain.  A clear
-agreement of the signatures decides, and otherwise the shingle sets themselves.
+bucket the shingle sets of all documents are compared with the most typical one's, not
+with each other; further rounds take the next most typical one where documents of several
+groups remain.
 """
 
 from __future__ import annotations
@@ -19,8 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightwx.llm.components import connected_components
@@ -31,7 +30,6 @@ from flightwx.llm.tokens import text_slices
 SIMILARITY = 0.8
 BANDS = 20
 BAND_SIZE = 6
-CLEAR_MARGIN = 0.15
 SLICE_BYTES = 4 << 20
 
 
@@ -74,8 +72,8 @@ def dart_signatures(owner: np.ndarray, element: np.ndarray, owners: int, size: i
 
 
 def sign_documents(docs: DataFrame, bands: int = BANDS, band_size: int = BAND_SIZE) -> DataFrame:
-    """Signature and band keys of every whole text: doc_id, text_key, signature, bands.
-    Texts without words have none."""
+    """Band keys of every whole text's signature: doc_id, text_key, bands.  Texts without
+    words have none."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,26 +84,19 @@ def sign_documents(docs: DataFrame, bands: int = BANDS, band_size: int = BAND_SI
                 for i in range(band_size):
                     keys = mix(keys + signature[:, i::band_size].astype(np.uint64) + np.uint64(1))
                 empty = np.bincount(owner, minlength=rows.num_rows) == 0
+                offsets = pa.array(np.arange(len(keys) + 1, dtype=np.int32) * bands, mask=np.append(empty, False))
                 yield pa.record_batch({
                     "doc_id": rows.column("doc_id"), "text_key": rows.column("text_key"),
-                    "signature": lists(signature.view(np.int32), empty),
-                    "bands": lists(keys.view(np.int64), empty)})
+                    "bands": pa.ListArray.from_arrays(offsets, pa.array(keys.view(np.int64).ravel()))})
 
     keyed = docs.select(F.col("doc_id").cast("long"), "text",
                         F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("text_key"))
-    return keyed.mapInArrow(
-        sign, "doc_id long, text_key binary, signature array<int>, bands array<long>")
+    return keyed.mapInArrow(sign, "doc_id long, text_key binary, bands array<long>")
 
 
-def lists(table: np.ndarray, null: np.ndarray) -> pa.Array:
-    """The rows of ``table`` as lists, null where ``null`` is set."""
-    offsets = pa.array(np.arange(len(table) + 1, dtype=np.int32) * table.shape[1],
-                       mask=np.append(null, False))
-    return pa.ListArray.from_arrays(offsets, pa.array(table.ravel()))
-
-
-def exact_similarity(work: Workspace, docs: DataFrame, pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Jaccard similarity of the shingle sets of each pair (a, b) of nodes."""
+def node_shingles(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Shingle set of each of ``nodes`` (node, doc_id, text_key), read from one document that
+    has its text."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,27 +106,25 @@ def exact_similarity(work: Workspace, docs: DataFrame, pairs: DataFrame, nodes:
                 yield pa.record_batch({"node": rows.column("node"), "shingles": pa.array(
                     [element[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary())})
 
+    same = (F.col("id").eqNullSafe(F.col("doc_id"))) & (F.unhex(F.md5("text")) == F.col("text_key"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(nodes, same).select("node", "text")
+    return texts.dropDuplicates(["node"]).mapInArrow(encode, "node long, shingles binary")
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) whose shingle sets' Jaccard similarity is at least ``similarity``."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for x, y in zip(batch["x"], batch["y"], strict=True):
                 x, y = (np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in (x, y))
                 common = len(np.intersect1d(x, y, assume_unique=True))
-                found.append(common / max(len(x) + len(y) - common, 1))
-            yield pa.record_batch({"a": batch["a"], "b": batch["b"], "similarity": pa.array(found, pa.float64())})
+                found.append(common >= similarity * (len(x) + len(y) - common))
+            yield batch.select(["a", "b"]).filter(pa.array(found, pa.bool_()))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node")
-    texts = (docs.select("doc_id", "text").join(wanted.select("node", "doc_id", "text_key"), "doc_id")
-             .where(F.unhex(F.md5("text")) == F.col("text_key")).select("node", "text"))
-    sets = work.store(texts.mapInArrow(encode, "node long, shingles binary").dropDuplicates(["node"]), "sets")
-    return (pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y")
-            .mapInArrow(compare, "a long, b long, similarity double"))
-
-
-def agreement(x: str, y: str) -> Column:
-    """Share of coordinates in which two signatures agree."""
-    same = F.zip_with(x, y, lambda a, b: (a == b).cast("int"))
-    return F.aggregate(same, F.lit(0), lambda n, v: n + v) / F.size(x)
+    return pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y").mapInArrow(
+        compare, "a long, b long")
 
 
 def near_copy_groups(work: Workspace, docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -149,14 +138,15 @@ def near_copy_groups(work: Workspace, docs: DataFrame, similarity: float = SIMIL
     """
     signed = work.store(sign_documents(docs), "signed")
     nodes = work.store(
-        signed.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.any_value("signature").alias("signature"),
-                                       F.any_value("bands").alias("bands"))
+        signed.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands"))
         .withColumn("node", F.monotonically_increasing_id()), "nodes")
     members = nodes.select("node", F.explode("bands").alias("band"))
     shared = members.groupBy("band").count().where("count > 1")
     members = members.join(shared, "band")
     typical = members.groupBy("node").agg(F.sum("count").alias("rank"))
     members = work.store(members.join(typical, "node").select("band", "node", "rank"), "buckets")
+    sets = work.store(node_shingles(docs, nodes.select("node", "doc_id", "text_key").join(
+        members.select("node").distinct(), "node")), "shingles")
 
     links = groups = None
     while True:
@@ -172,15 +162,7 @@ def near_copy_groups(work: Workspace, docs: DataFrame, similarity: float = SIMIL
         compared = members.join(pivots, "band")
         pairs = (compared.where(F.col("group") != F.col("pivot_group"))
                  .select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct())
-        signatures = nodes.select("node", "signature")
-        pairs = work.store(
-            pairs.join(signatures.toDF("a", "x"), "a").join(signatures.toDF("b", "y"), "b")
-            .select("a", "b", agreement("x", "y").alias("agreement"))
-            .where(F.col("agreement") >= similarity - CLEAR_MARGIN), "pairs")
-        clear = F.col("agreement") >= similarity + CLEAR_MARGIN
-        exact = exact_similarity(work, docs, pairs.where(~clear), nodes)
-        found = work.store(pairs.where(clear).select("a", "b").union(
-            exact.where(F.col("similarity") >= similarity).select("a", "b")), "found")
+        found = work.store(similar_pairs(pairs, sets, similarity), "found")
         if found.isEmpty():
             break
         links = found if links is None else links.union(found)
@@ -197,6 +179,15 @@ def near_copy_groups(work: Workspace, docs: DataFrame, similarity: float = SIMIL
         "doc_id", "text_key", "class_id", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept"))
 
 
+def drop_near_copies(work: Workspace, docs: DataFrame) -> DataFrame:
+    """One document of each group of near copies, with all columns of ``docs``."""
+    kept = near_copy_groups(work, docs).where("kept").select(
+        F.col("doc_id").alias("kept_id"), "text_key").distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("own_key") == F.col("text_key"))
+    keyed = docs.withColumn("own_key", F.unhex(F.md5(F.coalesce("text", F.lit("")))))
+    return keyed.join(kept, same).dropDuplicates(["doc_id", "own_key"]).select(*docs.columns)
+
+
 def run_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Group of near copies of every document; one document of each group is kept."""
     return near_copy_groups(Workspace(spark, "near-copies"), read_table(spark, folder, "documents")).drop("text_key")
