@@ -174,6 +174,43 @@ def best_path(scores: np.ndarray, index: np.ndarray, starts: np.ndarray, lengths
     return path
 
 
+class Labels(NamedTuple):
+    """Language and score of each text, and its spans."""
+
+    lang: pa.Array
+    score: pa.Array
+    spans: pa.Array
+
+
+def label_texts(texts: pa.Array, model: Model, penalty: float) -> Labels:
+    """Label whole texts; see ``identify_languages``."""
+    names = pa.array([*model.languages, UNDETERMINED], pa.string())
+    words, count, rows = split_words(texts), len(model.languages), len(texts)
+    text = np.repeat(np.arange(rows), np.diff(words.bounds))
+    ends = np.cumsum(words.length[words.index] + 1)
+    base = np.concatenate([[0], ends])[words.bounds[:-1]]
+    used = np.flatnonzero(words.letters[words.index] * bool(count))
+    text, index = text[used], words.index[used]
+    lengths = np.bincount(text, minlength=rows)
+    path = best_path(word_scores(words, model), index, np.cumsum(lengths) - lengths, lengths,
+                     penalty) if count else np.zeros(0, dtype=np.int16)
+    letters = np.bincount(text * max(count, 1) + path, words.letters[index],
+                          rows * max(count, 1)).reshape(rows, -1)
+    total = letters.sum(axis=1)
+    best = np.where(total > 0, letters.argmax(axis=1), count)
+
+    stop = ends[used] - 1 - base[text]
+    begin = stop - words.length[index]
+    new = np.flatnonzero((np.diff(text, prepend=-1) != 0) | (np.diff(path, prepend=-1) != 0))
+    last = np.append(new[1:], len(text))[:len(new)] - 1
+    spans = pa.StructArray.from_arrays(
+        [names.take(pa.array(path[new])), pa.array(begin[new].astype(np.int32)),
+         pa.array(stop[last].astype(np.int32))], names=["lang", "start", "end"])
+    offsets = np.searchsorted(text[new], np.arange(rows + 1)).astype(np.int32)
+    return Labels(names.take(pa.array(best)), pa.array(letters.max(axis=1) / np.maximum(total, 1)),
+                  pa.ListArray.from_arrays(pa.array(offsets), spans))
+
+
 def identify_languages(docs: DataFrame, model: Model, penalty: float = SWITCH_PENALTY) -> DataFrame:
     """Language of every whole text of ``docs`` (doc_id, text) and of its spans.
 
@@ -184,44 +221,31 @@ def identify_languages(docs: DataFrame, model: Model, penalty: float = SWITCH_PE
     results; other columns are ignored; an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    span = pa.struct([("lang", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        names = pa.array([*model.languages, UNDETERMINED], pa.string())
         for batch in batches:
             for rows in text_slices(batch, max_bytes=SLICE_BYTES):
-                words, count = split_words(rows.column("text")), len(model.languages)
-                text = np.repeat(np.arange(rows.num_rows), np.diff(words.bounds))
-                ends = np.cumsum(words.length[words.index] + 1)
-                base = np.concatenate([[0], ends])[words.bounds[:-1]]
-                used = np.flatnonzero(words.letters[words.index] * bool(count))
-                text, index = text[used], words.index[used]
-                lengths = np.bincount(text, minlength=rows.num_rows)
-                path = best_path(word_scores(words, model), index, np.cumsum(lengths) - lengths,
-                                 lengths, penalty) if count else np.zeros(0, dtype=np.int16)
-                letters = np.bincount(text * max(count, 1) + path, words.letters[index],
-                                      rows.num_rows * max(count, 1)).reshape(rows.num_rows, -1)
-                total = letters.sum(axis=1)
-                best = np.where(total > 0, letters.argmax(axis=1), count)
-                stop = ends[used] - 1 - base[text]
-                begin = stop - words.length[index]
-                new = np.flatnonzero((np.diff(text, prepend=-1) != 0) | (np.diff(path, prepend=-1) != 0))
-                last = np.append(new[1:], len(text))[:len(new)] - 1
-                spans = pa.StructArray.from_arrays(
-                    [names.take(pa.array(path[new])), pa.array(begin[new].astype(np.int32)),
-                     pa.array(stop[last].astype(np.int32))], fields=list(span))
-                offsets = np.searchsorted(text[new], np.arange(rows.num_rows + 1)).astype(np.int32)
-                yield pa.record_batch({
-                    "doc_id": rows.column("doc_id"), "lang": names.take(pa.array(best)),
-                    "score": pa.array(letters.max(axis=1) / np.maximum(total, 1)),
-                    "spans": pa.ListArray.from_arrays(pa.array(offsets), spans)})
+                labels = label_texts(rows.column("text"), shared.value, penalty)
+                yield pa.record_batch({"doc_id": rows.column("doc_id"), **labels._asdict()})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         identify, "doc_id long, lang string, score double, "
                   "spans array<struct<lang: string, start: int, end: int>>")
 
 
+def keep_identified(docs: DataFrame, model: Model, penalty: float = SWITCH_PENALTY) -> DataFrame:
+    """The rows of ``docs`` whose text is in some language, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in text_slices(batch, max_bytes=SLICE_BYTES):
+                lang = label_texts(rows.column("text"), shared.value, penalty).lang
+                yield rows.filter(pc.not_equal(lang, UNDETERMINED))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def held_out(doc_id: str = "doc_id"):
     """Whether a document is kept from training: one in five, by its id."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(False))

@@ -18,6 +18,7 @@ WEIGHTS = (1.0, 2.0, 3.0)
 MOST_REPEATS = 3
 BUCKET_BITS = 10
 LEVELS = 3
+SEED = 17
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -53,20 +54,19 @@ def source_targets(work: Workspace, sizes: DataFrame, weights: tuple[float, ...]
                           F.least(most, F.lit(level) * F.col("weight")).alias("target"))
 
 
-def mix_sources(work: Workspace, sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS,
-                cap: int = MOST_REPEATS, seed: int = 17) -> DataFrame:
-    """How often each row of ``sizes`` (doc_id, source, size) goes into the mix.
+def place(seed: int) -> Column:
+    """A document's fixed place among all hashes; small places go into the mix first."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 64 - BUCKET_BITS * LEVELS)
 
-    Returns doc_id, source, size, source_size, target and ``copies`` from 0 to ``cap``:
-    every document of a source goes in as often as its whole size fits the target,
-    and those below the source's hash threshold once more.  A null source is a source
-    of its own; rows with equal doc_id are taken together; an empty table gives no
-    rows.  The same input gives the same mix.
-    """
-    bits = BUCKET_BITS * LEVELS
-    place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 64 - bits)
+
+def plan_mix(work: Workspace, sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS,
+             cap: int = MOST_REPEATS, seed: int = SEED) -> DataFrame:
+    """How each source of ``sizes`` (doc_id, source, size) reaches its target: source,
+    source_size, target, whole (times that every document goes in) and threshold (the
+    place below which a document goes in once more)."""
     docs = work.store(sizes.select("doc_id", "source", F.col("size").cast("long").alias("size"))
-                      .withColumn("place", place), "sizes")
+                      .withColumn("place", place(seed)), "sizes")
+    bits = BUCKET_BITS * LEVELS
     plan = source_targets(work, docs, weights, cap)
     whole = F.when(F.col("source_size") > 0,
                    F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
@@ -93,17 +93,35 @@ def mix_sources(work: Workspace, sizes: DataFrame, weights: tuple[float, ...] =
                 (F.col("threshold") + F.coalesce("next", F.lit(0)) * width).alias("threshold")),
             f"plan-{level}")
 
-    plan = plan.withColumnRenamed("source", "of")
-    once_more = (F.col("place") < F.col("threshold")).cast("int")
-    return docs.join(plan, F.col("source").eqNullSafe(F.col("of"))).select(
-        "doc_id", "source", "size", "source_size", "target",
+    return plan.select("source", "source_size", "target", "whole", "threshold")
+
+
+def add_copies(docs: DataFrame, plan: DataFrame, cap: int = MOST_REPEATS, seed: int = SEED) -> DataFrame:
+    """``docs`` (doc_id, source and any others) with source_size, target and ``copies``: how
+    often each row goes into the mix, from 0 to ``cap``."""
+    plan = plan.withColumnRenamed("source", "of_source")
+    once_more = (place(seed) < F.col("threshold")).cast("int")
+    return docs.join(plan, F.col("source").eqNullSafe(F.col("of_source"))).select(
+        *docs.columns, "source_size", "target",
         F.least(F.lit(cap), F.col("whole") + once_more).cast("int").alias("copies"))
 
 
+def mix_documents(work: Workspace, docs: DataFrame) -> DataFrame:
+    """``docs`` mixed to the target weights: rows left out, kept or repeated, columns as given.
+
+    A null source is a source of its own; rows with equal doc_id are taken together; a null
+    text has no words; an empty table gives no rows.  The same input gives the same mix."""
+    plan = plan_mix(work, docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+    mixed = add_copies(docs.select("doc_id", "source", F.struct(*docs.columns).alias("row")), plan)
+    return mixed.where("copies > 0").select(
+        "row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+
+
 def run_source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that the mix takes from each document, with its source's size and target."""
-    docs = read_table(spark, folder, "documents")
-    sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    return mix_sources(Workspace(spark, "mix"), sizes).select(
+    work = Workspace(spark, "mix")
+    sizes = work.store(read_table(spark, folder, "documents").select(
+        "doc_id", "source", word_count(F.col("text")).alias("size")), "words")
+    return add_copies(sizes, plan_mix(work, sizes)).select(
         "doc_id", "size", "source_size", "target",
         (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")

@@ -100,14 +100,14 @@ def find_valid(text: Column, kind: str) -> Column:
     return F.filter(find_spans(text, kind, FORMATS[kind]), lambda s: is_valid(kind, s["value"]))
 
 
-def scan_texts(docs: DataFrame) -> DataFrame:
+def scan_texts(docs: DataFrame, also: list[str]) -> DataFrame:
     """Per document the spans found by format and the further candidates that overlap none."""
     text = F.coalesce("text", F.lit(""))
     strict = F.concat(*(find_valid(text, k) for k in KINDS))
     loose = F.concat(*(find_spans(text, k, CANDIDATES[k]) for k in KINDS))
-    found = docs.select(F.col("doc_id"), strict.alias("found"), loose.alias("loose"))
+    found = docs.select("doc_id", *also, strict.alias("found"), loose.alias("loose"))
     apart = F.filter("loose", lambda c: ~F.exists("found", lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"])))
-    return found.select("doc_id", "found", F.when(F.size("loose") > 0, apart).otherwise(F.col("loose")).alias("maybe"))
+    return found.select("doc_id", *also, "found", F.when(F.size("loose") > 0, apart).otherwise(F.col("loose")).alias("maybe"))
 
 
 def context_counts(docs: DataFrame, contexts: DataFrame) -> DataFrame:
@@ -144,15 +144,17 @@ def score_contexts(work: Workspace, docs: DataFrame, scanned: DataFrame, rounds:
     return scores
 
 
-def find_personal_data(work: Workspace, docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+def find_personal_data(work: Workspace, docs: DataFrame, min_score: float = MIN_SCORE,
+                       also: list[str] | None = None) -> DataFrame:
     """Personal data in every whole text of ``docs`` (doc_id, text).
 
-    Returns doc_id, found (by format) and spans (these and those found by context); each is
+    Returns doc_id, the columns named in ``also``, found (by format) and spans (these and those found by context); each is
     an array of kind, start, end (characters, end exclusive), value and context, ordered by
     kind and start.  A null or empty text has none.  Repeated rows are handled one by one;
     other columns are ignored; an empty table gives no rows.
     """
-    scanned = work.store(scan_texts(docs).withColumn("row", F.monotonically_increasing_id()), "scanned")
+    also = also or []
+    scanned = work.store(scan_texts(docs, also).withColumn("row", F.monotonically_increasing_id()), "scanned")
     trusted = score_contexts(work, docs, scanned).where(F.col("score") >= min_score).select("kind", "context")
     added = (scanned.select("row", F.explode("maybe").alias("s"))
              .select("row", "s", "s.kind", "s.context").join(trusted, ["kind", "context"])
@@ -166,7 +168,34 @@ def find_personal_data(work: Workspace, docs: DataFrame, min_score: float = MIN_
     every = F.concat("found", F.coalesce("added", F.array().cast(SPAN)))
     sorted_all = F.concat(*(F.array_sort(of_kind(every, k)) for k in KINDS))
     return scanned.join(added.select("row", apart.alias("added")), "row", "left").select(
-        "doc_id", "found", F.when(F.col("added").isNull(), F.col("found")).otherwise(sorted_all).alias("spans"))
+        "doc_id", *also, "found", F.when(F.col("added").isNull(), F.col("found")).otherwise(sorted_all).alias("spans"))
+
+
+def redact(work: Workspace, docs: DataFrame) -> DataFrame:
+    """``docs`` with all personal data in ``text`` replaced by its kind, as in ``[email]``, and
+    ``n_chars``, if there, counted again.  Rows and other columns stay as they are."""
+    keyed = docs.withColumn("text_hash", F.xxhash64("text"))
+    spans = find_personal_data(work, keyed, also=["text_hash"]).where(F.size("spans") > 0)
+    spans = spans.select(F.col("doc_id").alias("in_doc"), F.col("text_hash").alias("in_hash"), "spans").dropDuplicates(
+        ["in_doc", "in_hash"])
+    same = F.col("doc_id").eqNullSafe(F.col("in_doc")) & (F.col("text_hash") == F.col("in_hash"))
+    by_start = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["kind"])))
+    text = F.col("text")
+
+    def replace(state: Column, span: Column) -> Column:
+        fresh = span["end"] > state["at"]
+        gap = text.substr(state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
+        mark = F.when(span["start"] >= state["at"], F.concat(F.lit("["), span["kind"], F.lit("]"))).otherwise("")
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
+                        F.when(fresh, F.concat(state["out"], gap, mark)).otherwise(state["out"]).alias("out"))
+
+    clean = F.aggregate(by_start, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), replace,
+                        lambda s: F.concat(s["out"], text.substr(s["at"] + 1, F.char_length(text))))
+    out = keyed.join(spans, same, "left").withColumn("text", F.when(F.col("spans").isNull(), text).otherwise(clean))
+    if "n_chars" in docs.columns:
+        out = out.withColumn("n_chars", F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(
+            F.char_length("text").cast(docs.schema["n_chars"].dataType)))
+    return out.select(*docs.columns)
 
 
 def places(spans: str) -> Column:
