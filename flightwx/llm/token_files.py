@@ -21,6 +21,7 @@ from flightwx.llm.tokens import text_encoder, text_slices, tokenizer_file
 
 END_ID = 2
 ORC_OPTIONS = {
+    "compression": "lz4",
     "orc.stripe.size": str(64 << 20),
     "orc.row.index.stride": "1000",
     "orc.bloom.filter.columns": "doc_id",

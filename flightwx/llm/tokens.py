@@ -1,10 +1,10 @@
 """Token ids of whole texts, computed per Arrow batch inside Spark tasks.
 
-Texts repeat their words, so a batch is split at spaces, each distinct word is
+Texts repeat their words, so a batch is split at spaces and line breaks, each distinct word is
 encoded once by the tokenizers library and remembered for later batches, and the
-texts' ids are put together from the words' ids.  Pre-tokenizers that cut before a space give the same ids this
-way as for the whole text, except around a space with white space on both sides;
-texts holding one are encoded whole.
+texts' ids are put together from the words' ids.  Pre-tokenizers that cut before a space or line break give the same
+ids this way as for the whole text, except within longer runs of white space; texts
+holding such runs are encoded whole.
 """
 
 from __future__ import annotations
@@ -19,9 +19,10 @@ import pyarrow.compute as pc
 
 SPACES = r"[\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 SEPARATOR = "~"
+LINE = "\x01"  # stands for the line break before a word
 WORDS_PER_CALL = 4096
 SLICE_BYTES = 8 << 20
-KNOWN_WORDS = 1_500_000
+KNOWN_WORDS = 2_500_000
 
 
 def load_tokenizer(path: str):
@@ -72,11 +73,11 @@ def _encode_each(tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _encode_plain(tokenizer, words: list[str], mark: int) -> tuple[np.ndarray, np.ndarray]:
-    """As ``_encode_each`` with a space before each word, many words at a time: the
-    single id of the separator written between them marks where each ends."""
-    texts = [" " + f" {SEPARATOR} ".join([*words[at:at + WORDS_PER_CALL], ""])
+    """As ``_encode_each``, many words at a time: the single id of the separator written
+    after each marks where it ends."""
+    texts = [f" {SEPARATOR}".join([*words[at:at + WORDS_PER_CALL], ""])
              for at in range(0, len(words), WORDS_PER_CALL)]
-    ids, _ = _encode_each(tokenizer, [t[:-1] for t in texts])
+    ids, _ = _encode_each(tokenizer, texts)
     ends = np.flatnonzero(ids == mark)
     return ids[ids != mark], np.diff(ends, prepend=-1) - 1
 
@@ -90,61 +91,88 @@ class TextEncoder:
         self.end = np.asarray([end_id], dtype=np.uint32)
         self.known_words = known_words
         self.mark = self.tokenizer.encode(" " + SEPARATOR, add_special_tokens=False).ids
-        self._keep(pa.array([], pa.large_string()), np.zeros(0, np.uint32), np.zeros(0, np.int64),
-                   np.zeros(0, bool))
-
-    def _keep(self, words: pa.Array, ids: np.ndarray, sizes: np.ndarray, met: np.ndarray) -> None:
-        self.words, self.ids, self.sizes, self.met = words, ids, sizes, met
-
-    def _learn(self, words: pa.Array) -> None:
-        """Encode new words, each with a space before it, and add them to the known ones."""
-        plain = pc.invert(pc.match_substring_regex(words, f"{SPACES}|{SEPARATOR}|^$"))
-        if len(self.mark) != 1:
-            plain = pc.and_(plain, False)
-        some, rest = words.filter(plain), words.filter(pc.invert(plain))
-        encoded = [_encode_plain(self.tokenizer, some.to_pylist(), *self.mark[:1])] if len(some) else []
-        encoded.append(_encode_each(self.tokenizer, [" " + w for w in rest.to_pylist()]))
-        self._keep(pa.concat_arrays([self.words, some, rest]),
-                   np.concatenate([self.ids, *(ids for ids, _ in encoded)]),
-                   np.concatenate([self.sizes, *(n for _, n in encoded)]),
-                   np.concatenate([self.met, np.zeros(len(words), bool)]))
+        self.words = pa.array([], pa.large_string())
+        self.ids, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        self.edges, self.met = np.zeros((0, 2), bool), np.zeros(0, bool)
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Encode new words, each with the space or line break before it, and return their
+        places among the known ones.  ``edges`` says if a word is empty or has white space
+        at its start, and at its end."""
+        bare = pc.utf8_ltrim(words, characters=LINE)
+        spaced = pc.match_substring_regex(bare, f"{SPACES}|^$").to_numpy(zero_copy_only=False)
+        plain = ~(spaced | pc.match_substring(words, SEPARATOR).to_numpy(zero_copy_only=False))
+        plain &= len(self.mark) == 1
+        order = np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)])
+        before = pc.if_else(pc.starts_with(words, LINE), "\n", " ").cast(pa.large_string())
+        texts = pc.binary_join_element_wise(before, bare, pa.scalar("", pa.large_string())).take(pa.array(order)).to_pylist()
+        count = int(plain.sum())
+        encoded = [_encode_plain(self.tokenizer, texts[:count], self.mark[0]),
+                   _encode_each(self.tokenizer, texts[count:])]
+        edges = np.zeros((len(words), 2), dtype=bool)
+        some = bare.filter(pa.array(spaced))
+        for side, pattern in enumerate((f"^({SPACES}|$)", f"(^|{SPACES})$")):
+            edges[spaced, side] = pc.match_substring_regex(some, pattern)
+        place = np.empty(len(words), dtype=np.int64)
+        place[order] = len(self.words) + np.arange(len(words))
+        self.words = pa.concat_arrays([self.words, words.take(pa.array(order))])
+        self.ids = np.concatenate([self.ids, *(ids for ids, _ in encoded)])
+        self.sizes = np.concatenate([self.sizes, *(n for _, n in encoded)])
+        self.edges = np.concatenate([self.edges, edges[order]])
+        self.met = np.concatenate([self.met, np.zeros(len(words), bool)])
+        return place
 
     def _forget(self) -> None:
-        """Drop the words not met again since they were learnt, or all if none was."""
-        keep = self.met if 2 * self.met.sum() < self.known_words else np.zeros(len(self.met), bool)
-        starts = np.cumsum(self.sizes) - self.sizes
-        self._keep(self.words.filter(pa.array(keep)),
-                   gather(self.ids, starts[keep], self.sizes[keep]), self.sizes[keep],
-                   np.zeros(int(keep.sum()), bool))
+        """Drop the words not met again since they were learnt, or all if most were."""
+        keep = self.met & (2 * self.met.sum() < self.known_words)
+        self.words = self.words.filter(pa.array(keep))
+        self.ids = gather(self.ids, (np.cumsum(self.sizes) - self.sizes)[keep], self.sizes[keep])
+        self.sizes, self.edges = self.sizes[keep], self.edges[keep]
+        self.met = np.zeros(len(self.sizes), bool)
+
+    def _places(self, distinct: pa.Array) -> np.ndarray:
+        """Places of the words among the known ones; those not known are learnt."""
+        if len(self.words) + len(distinct) > self.known_words:
+            self._forget()
+        found = pc.index_in(distinct, self.words)
+        new = found.is_null().to_numpy(zero_copy_only=False)
+        place = pc.fill_null(found, 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        self.met[place[~new]] = True
+        if new.any():
+            place[new] = self._learn(distinct.filter(pa.array(new)))
+        return place
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, each followed by the end id, and the
         offsets of the texts in them (one more than texts).  A null text is empty."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
-        whole = pc.match_substring_regex(texts, f"{SPACES} {SPACES}")
-        parts = pc.split_pattern(pc.if_else(whole, "", texts), " ")
+        marked = pc.match_substring(texts, LINE)
+        parts = pc.split_pattern(pc.if_else(marked, "", pc.replace_substring(texts, "\n", " " + LINE)), " ")
         bounds = parts.offsets.to_numpy().astype(np.int64)
+        first = bounds[:-1]
         words = parts.values.dictionary_encode()
-        index, distinct = words.indices.to_numpy(zero_copy_only=False), words.dictionary
-
-        heads = distinct.take(pa.array(index[bounds[:-1]])).to_pylist()
-        for i in np.flatnonzero(whole.to_numpy(zero_copy_only=False)):
+        index = words.indices.to_numpy(zero_copy_only=False)
+        heads = words.dictionary.take(pa.array(index[first])).to_pylist()
+        index = self._places(words.dictionary)[index]
+
+        # white space on both sides of a space or line break: such texts are encoded whole
+        before, after = self.edges[index, 1], self.edges[index, 0]
+        before[first] &= np.fromiter((h != "" for h in heads), dtype=bool, count=len(heads))
+        after[first] = False
+        cut = np.flatnonzero(before[:-1] & after[1:]) + 1
+        whole = np.union1d(np.searchsorted(bounds, cut, side="right") - 1,
+                           np.flatnonzero(marked.to_numpy(zero_copy_only=False)))
+        nothing = len(self.sizes) + len(heads)
+        for i in whole:
             heads[i] = texts[int(i)].as_py()
-        if len(self.words) + len(distinct) > self.known_words:
-            self._forget()
-        place = pc.index_in(distinct, self.words)
-        self.met[place.drop_null().to_numpy(zero_copy_only=False)] = True
-        if place.null_count:
-            self._learn(distinct.filter(place.is_null()))
-            place = pc.index_in(distinct, self.words)
+            index[bounds[i]:bounds[i + 1]] = nothing
 
         head_ids, head_sizes = _encode_each(self.tokenizer, heads)
         values = np.concatenate([self.ids, head_ids, self.end])
-        sizes = np.concatenate([self.sizes, head_sizes, [1]])
+        sizes = np.concatenate([self.sizes, head_sizes, [0, 1]])
         starts = np.cumsum(sizes) - sizes
-        index = place.to_numpy(zero_copy_only=False).astype(np.int64)[index]
-        index[bounds[:-1]] = len(self.sizes) + np.arange(len(heads))
-        index = np.insert(index, bounds[1:], len(sizes) - 1)
+        index[first] = len(self.sizes) + np.arange(len(heads))
+        index = np.insert(index, bounds[1:], nothing + 1)
         lengths = sizes[index]
         ends = np.concatenate([[0], np.cumsum(lengths)])
         return gather(values, starts[index], lengths), ends[bounds + np.arange(len(bounds))]
