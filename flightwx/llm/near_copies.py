@@ -184,8 +184,9 @@ def drop_near_copies(work: Workspace, docs: DataFrame) -> DataFrame:
     kept = near_copy_groups(work, docs).where("kept").select(
         F.col("doc_id").alias("kept_id"), "text_key").distinct()
     same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("own_key") == F.col("text_key"))
-    keyed = docs.withColumn("own_key", F.unhex(F.md5(F.coalesce("text", F.lit("")))))
-    return keyed.join(kept, same).dropDuplicates(["doc_id", "own_key"]).select(*docs.columns)
+    keyed = docs.select("doc_id", F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("own_key"),
+                        F.struct(*docs.columns).alias("row"))
+    return keyed.join(kept, same).dropDuplicates(["doc_id", "own_key"]).select("row.*")
 
 
 def run_near_copies(spark: SparkSession, folder: str) -> DataFrame:

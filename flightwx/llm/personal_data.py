@@ -174,7 +174,7 @@ def find_personal_data(work: Workspace, docs: DataFrame, min_score: float = MIN_
 def redact(work: Workspace, docs: DataFrame) -> DataFrame:
     """``docs`` with all personal data in ``text`` replaced by its kind, as in ``[email]``, and
     ``n_chars``, if there, counted again.  Rows and other columns stay as they are."""
-    keyed = docs.withColumn("text_hash", F.xxhash64("text"))
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"), F.struct(*docs.columns).alias("row"))
     spans = find_personal_data(work, keyed, also=["text_hash"]).where(F.size("spans") > 0)
     spans = spans.select(F.col("doc_id").alias("in_doc"), F.col("text_hash").alias("in_hash"), "spans").dropDuplicates(
         ["in_doc", "in_hash"])
@@ -191,11 +191,11 @@ def redact(work: Workspace, docs: DataFrame) -> DataFrame:
 
     clean = F.aggregate(by_start, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), replace,
                         lambda s: F.concat(s["out"], text.substr(s["at"] + 1, F.char_length(text))))
-    out = keyed.join(spans, same, "left").withColumn("text", F.when(F.col("spans").isNull(), text).otherwise(clean))
+    row = F.col("row").withField("text", clean)
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(
-            F.char_length("text").cast(docs.schema["n_chars"].dataType)))
-    return out.select(*docs.columns)
+        row = row.withField("n_chars", F.char_length(clean).cast(docs.schema["n_chars"].dataType))
+    changed = F.when(F.col("spans").isNull(), F.col("row")).otherwise(row)
+    return keyed.join(spans, same, "left").select(changed.alias("row")).select("row.*")
 
 
 def places(spans: str) -> Column:
