@@ -11,13 +11,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Month/day/year with one or two digits for month and day and four for the year.
-US_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+US_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 # 24-hour clock written HHMM, 0000 to 2359.
-CLOCK_PATTERN = r"^([01][0-9]|2[0-3])[0-5][0-9]$"
+CLOCK_PATTERN = r"^([01][0-9]|2[0-3])[0-5][0-9]\z"
 # The end-of-day clock value, read as minute 1440.
 END_OF_DAY_CLOCK = "2400"
 # day.month.year hour:minute, one or two digits for day, month and hour.
-LOCAL_DATETIME_PATTERN = r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
+LOCAL_DATETIME_PATTERN = r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4}) ([0-9]{1,2}):([0-9]{2})\z"
 
 
 def parse_us_date(text: Column) -> Column:

@@ -20,6 +20,7 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flightwx.sources.tables import read_or_empty
@@ -55,6 +56,20 @@ def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a scratch copy that this run made and no longer needs."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
+def replace_deliveries(df: DataFrame, path: str, stamp: str = "loaded_ts") -> None:
+    """Write report rows into one partition per delivery, replacing what an earlier run
+    wrote for the same deliveries, so a repeated load doesn't add them again."""
+    named = df.withColumn("delivery", F.date_format(stamp, "yyyyMMdd-HHmmss-SSSSSS"))
+    (named.hint("rebalance", "delivery").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("delivery").parquet(path))
+
+
 def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     writer = df.write.mode("append")
     if partition_by:
@@ -67,8 +82,6 @@ def append_rows(df: DataFrame, path: str, target: T.StructType,
     """Append ``df`` to a table of schema ``target``: columns are matched by name
     and put in table order, omitted columns get their default (or NULL), and
     values ``df`` carries, NULLs included, are kept."""
-    from pyspark.sql import functions as F
-
     defaults = defaults or {}
     cols = []
     for field in target.fields:
@@ -85,6 +98,7 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str,
     staged = materialize(spark, df, scratch)
     (staged.hint("rebalance", *partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
+    discard(spark, scratch)
 
 
 def overwrite_table(spark: SparkSession, df: DataFrame, path: str, scratch: str,
@@ -95,17 +109,23 @@ def overwrite_table(spark: SparkSession, df: DataFrame, path: str, scratch: str,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    discard(spark, scratch)
 
 
 def replace_slice(spark: SparkSession, rows: DataFrame, path: str, column: str, value: str,
                   scratch: str) -> None:
     """Replace the ``column = value`` partition of ``path`` with ``rows`` as one unit.
 
-    The new slice is first written whole to a scratch folder; the partition
-    folder is then overwritten from that copy, which also empties it when the
-    new slice has no rows.  A failed overwrite is repeated from the same copy.
+    The new slice is written whole beside the old one and takes its place only when
+    the write has succeeded, so a failed write leaves the old slice as it was.  A new
+    slice without rows empties the partition.
     """
     if not SAFE_PARTITION_VALUE.match(value):
         raise ValueError(f"partition value {value!r} must be letters, digits, '_', '.' or '-'")
     staged = materialize(spark, rows.drop(column), scratch)
-    staged.write.mode("overwrite").parquet(f"{path}/{column}={value}")
+    if staged.isEmpty():
+        staged.write.mode("overwrite").parquet(f"{path}/{column}={value}")
+    else:
+        (staged.withColumn(column, F.lit(value)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path))
+    discard(spark, scratch)

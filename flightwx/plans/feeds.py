@@ -16,7 +16,7 @@ from flightwx import schemas
 from flightwx.operators import cursors
 from flightwx.operators.deliveries import delivery_conflicts
 from flightwx.operators.intervals import validity_intervals, weather_flags
-from flightwx.operators.tables import append
+from flightwx.operators.tables import append, replace_deliveries
 from flightwx.operators.validate import (
     FLIGHT_REQUIRED, FLIGHT_TEXT_LIMITS, WEATHER_REQUIRED, WEATHER_TEXT_LIMITS, DETAIL_CODE_LIMIT,
     flight_quarantine, length_violations, null_counts, typed_flights, typed_weather,
@@ -40,14 +40,21 @@ def run_typed_weather(spark: SparkSession, sf_dir: str) -> DataFrame:
     return typed_weather(Inputs(spark, sf_dir).weather())
 
 
+def written_quarantine(spark: SparkSession, feed: str, rows: DataFrame) -> DataFrame:
+    """Write rejected rows to a quarantine table of their own and read it back."""
+    path = fresh_warehouse(spark, f"{feed}_quarantine").path("quarantine", feed)
+    replace_deliveries(rows, path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 def run_flight_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Raw flight rows that cannot be staged, with the first rule each breaks."""
-    return flight_quarantine(Inputs(spark, sf_dir).flights())
+    return written_quarantine(spark, "flights", flight_quarantine(Inputs(spark, sf_dir).flights()))
 
 
 def run_weather_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Raw weather rows that cannot be staged, with the first rule each breaks."""
-    return weather_quarantine(Inputs(spark, sf_dir).weather())
+    return written_quarantine(spark, "weather", weather_quarantine(Inputs(spark, sf_dir).weather()))
 
 
 def run_departure_times(spark: SparkSession, sf_dir: str) -> DataFrame:

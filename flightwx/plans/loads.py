@@ -39,13 +39,15 @@ from flightwx.operators.deliveries import (
 from flightwx.operators.dimensions import lookup_key, lookup_roles
 from flightwx.operators.intervals import validity_intervals, weather_flags
 from flightwx.operators.tables import (
-    Warehouse, append, materialize, overwrite_partitions, overwrite_table, replace_slice,
+    Warehouse, append, discard, materialize, overwrite_partitions, overwrite_table,
+    replace_deliveries, replace_slice,
 )
 from flightwx.operators.validate import (
     DETAIL_CODE_LIMIT, TYPED_FLIGHT_COLUMNS, TYPED_WEATHER_COLUMNS, classify_flights,
     classify_weather, quarantined_rows, valid_rows,
 )
 from flightwx.functions import add_minutes, combine_date_time
+from flightwx.sources.tables import read_or_empty
 
 LOG = ("control", "load_log")
 STAGED_FLIGHTS = ("staging", "flights")
@@ -55,6 +57,7 @@ FACTS = ("detail", "flights")
 MART = ("mart", "fact_departure")
 FLIGHT_QUARANTINE = ("quarantine", "flights")
 WEATHER_QUARANTINE = ("quarantine", "weather")
+DROPPED_FLIGHTS = ("reports", "dropped_flights")
 FLIGHT_CONFLICTS = ("reports", "flight_conflicts")
 WEATHER_CONFLICTS = ("reports", "weather_conflicts")
 
@@ -81,26 +84,27 @@ def read_log(spark: SparkSession, wh: Warehouse) -> DataFrame:
 
 def seed_log(spark: SparkSession, wh: Warehouse, log: DataFrame) -> None:
     """Start the warehouse's load log from an existing log."""
-    append(log.select("consumer", "loaded_ts"), wh.path(*LOG))
+    append(log.select("consumer", "loaded_ts"), wh.path(*LOG), ["consumer"])
 
 
 def advance_cursor(spark: SparkSession, wh: Warehouse, batch: cursors.Batch) -> bool:
     """Append the batch's upper bound to the log; nothing for an empty batch."""
     if batch.empty or batch.ts2 is None:
         return False
-    append(cursors.cursor_row(spark, batch.consumer, batch.ts2), wh.path(*LOG))
+    append(cursors.cursor_row(spark, batch.consumer, batch.ts2), wh.path(*LOG), ["consumer"])
     return True
 
 
 def reset_layer(spark: SparkSession, wh: Warehouse, table: tuple[str, str],
                 consumers: list[str], schema) -> None:
-    """Empty a layer's table and remove its consumers' cursor rows together.
-
-    The log without those consumers is staged first, then the table and the log
-    are overwritten; other consumers' rows stay."""
-    log = read_log(spark, wh)
-    kept = log.where(~F.col("consumer").isin(consumers))
-    overwrite_table(spark, kept, wh.path(*LOG), wh.scratch("log"))
+    """Empty a layer's table and remove its consumers' cursor rows.
+
+    Each consumer's cursor rows are a partition of the log, so no other consumer's are
+    touched.  Cursors go first: after a stop in between, the next load simply applies
+    every delivery to the full table again, which ends the same."""
+    for consumer in consumers:
+        replace_slice(spark, spark.createDataFrame([], schemas.LOAD_LOG), wh.path(*LOG),
+                      "consumer", consumer, wh.scratch("log"))
     spark.createDataFrame([], schema).write.mode("overwrite").parquet(wh.path(*table))
 
 
@@ -117,28 +121,46 @@ def load_staged_flights(spark: SparkSession, wh: Warehouse, raw: DataFrame,
     batch = cursors.pending_batch(raw, read_log(spark, wh), schemas.FLIGHTS_STAGING, upto)
     if batch.empty:
         return LoadResult(batch.consumer, batch, False)
-    rows = cursors.batch_rows(raw, batch)
-    classified = classify_flights(rows).persist(StorageLevel.MEMORY_AND_DISK)
-    append(quarantined_rows(classified), wh.path(*FLIGHT_QUARANTINE))
+    classified = classify_flights(cursors.batch_rows(raw, batch)).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        stage_flight_batch(spark, wh, classified, home)
+    finally:
+        classified.unpersist()
+    if move_cursor:
+        advance_cursor(spark, wh, batch)
+    return LoadResult(batch.consumer, batch, True)
+
+
+def stage_flight_batch(spark: SparkSession, wh: Warehouse, classified: DataFrame,
+                       home: str | None) -> None:
+    """Write a batch's quarantine, conflicts and staged flights."""
+    replace_deliveries(quarantined_rows(classified), wh.path(*FLIGHT_QUARANTINE))
     if home is not None:
         classified = classified.where(F.col("origin") == F.lit(home))
     typed = valid_rows(classified, TYPED_FLIGHT_COLUMNS)
-    append(delivery_conflicts(typed, schemas.FLIGHT_KEY, schemas.STAGED_FLIGHT_PAYLOAD),
-           wh.path(*FLIGHT_CONFLICTS))
+    replace_deliveries(delivery_conflicts(typed, schemas.FLIGHT_KEY, schemas.STAGED_FLIGHT_PAYLOAD),
+                       wh.path(*FLIGHT_CONFLICTS))
+    scratch = wh.scratch("flight_writes")
     writes = delivery_writes(typed, schemas.FLIGHT_KEY, schemas.STAGED_FLIGHT_PAYLOAD)
-    writes = materialize(spark, writes.withColumn("key_bucket", key_bucket(wh)),
-                         wh.scratch("flight_writes"))
+    writes = materialize(spark, writes.withColumn("key_bucket", key_bucket(wh)), scratch)
     parts = ["flight_date", "key_bucket"]
-    current = wh.read(spark, *STAGED_FLIGHTS, schemas.STAGED_FLIGHTS_STORED)
-    touched = current.join(writes.select(*parts).distinct(), parts, "left_semi")
-    merged = upsert(touched.select(*schemas.STAGED_FLIGHT_COLUMNS, "key_bucket"), writes,
+    current = touched_partitions(wh.read(spark, *STAGED_FLIGHTS, schemas.STAGED_FLIGHTS_STORED),
+                                 writes, parts)
+    merged = upsert(current.select(*schemas.STAGED_FLIGHT_COLUMNS, "key_bucket"), writes,
                     schemas.FLIGHT_KEY)
     overwrite_partitions(spark, merged, wh.path(*STAGED_FLIGHTS), parts,
                          wh.scratch("staged_flights"))
-    classified.unpersist()
-    if move_cursor:
-        advance_cursor(spark, wh, batch)
-    return LoadResult(batch.consumer, batch, True)
+    discard(spark, scratch)
+
+
+def touched_partitions(stored: DataFrame, writes: DataFrame, parts: list[str]) -> DataFrame:
+    """The rows of the partitions that ``writes`` touch.  The partition values, one per date
+    and bucket, become literals, so the scan skips every other partition."""
+    for part in parts:
+        values = [r[0] for r in writes.select(part).distinct().collect()]
+        stored = stored.where(F.col(part).isin(values))
+    return stored
 
 
 def key_bucket(wh: Warehouse) -> F.Column:
@@ -159,24 +181,32 @@ def load_staged_weather(spark: SparkSession, wh: Warehouse, raw: DataFrame,
         return LoadResult(batch.consumer, batch, False)
     classified = classify_weather(cursors.batch_rows(raw, batch)).persist(
         StorageLevel.MEMORY_AND_DISK)
-    append(quarantined_rows(classified, ["station"]), wh.path(*WEATHER_QUARANTINE))
+    try:
+        stage_weather_batch(spark, wh, classified)
+    finally:
+        classified.unpersist()
+    if move_cursor:
+        advance_cursor(spark, wh, batch)
+    return LoadResult(batch.consumer, batch, True)
+
+
+def stage_weather_batch(spark: SparkSession, wh: Warehouse, classified: DataFrame) -> None:
+    """Write a batch's quarantine, conflicts and staged observations."""
+    replace_deliveries(quarantined_rows(classified, ["station"]), wh.path(*WEATHER_QUARANTINE))
     typed = staged_weather_rows(valid_rows(classified, TYPED_WEATHER_COLUMNS))
-    append(delivery_conflicts(typed, schemas.WEATHER_KEY, schemas.STAGED_WEATHER_COLUMNS)
-           .select(*[f.name for f in schemas.WEATHER_CONFLICTS.fields]),
-           wh.path(*WEATHER_CONFLICTS))
+    replace_deliveries(delivery_conflicts(typed, schemas.WEATHER_KEY, schemas.STAGED_WEATHER_COLUMNS)
+                       .select(*[f.name for f in schemas.WEATHER_CONFLICTS.fields]),
+                       wh.path(*WEATHER_CONFLICTS))
+    scratch = wh.scratch("weather_writes")
     writes = delivery_writes(typed, schemas.WEATHER_KEY, schemas.STAGED_WEATHER_COLUMNS)
-    writes = materialize(spark, writes.withColumn("obs_date", F.to_date("local_datetime")),
-                         wh.scratch("weather_writes"))
-    current = wh.read(spark, *STAGED_WEATHER, schemas.STAGED_WEATHER)
-    touched = current.join(writes.select("obs_date").distinct(), "obs_date", "left_semi")
-    merged = upsert(touched.select(*[f.name for f in schemas.STAGED_WEATHER.fields]), writes,
+    writes = materialize(spark, writes.withColumn("obs_date", F.to_date("local_datetime")), scratch)
+    current = touched_partitions(wh.read(spark, *STAGED_WEATHER, schemas.STAGED_WEATHER), writes,
+                                 ["obs_date"])
+    merged = upsert(current.select(*[f.name for f in schemas.STAGED_WEATHER.fields]), writes,
                     schemas.WEATHER_KEY)
     overwrite_partitions(spark, merged, wh.path(*STAGED_WEATHER), ["obs_date"],
                          wh.scratch("staged_weather"))
-    classified.unpersist()
-    if move_cursor:
-        advance_cursor(spark, wh, batch)
-    return LoadResult(batch.consumer, batch, True)
+    discard(spark, scratch)
 
 
 def valid_lookup_rows(raw: DataFrame, description_limit: int) -> DataFrame:
@@ -200,9 +230,9 @@ def load_staged_lookup(spark: SparkSession, wh: Warehouse, raw: DataFrame, name:
     """Merge every delivery of a lookup into its staged table: descriptions replaced,
     first-insert stamps kept, codes absent from a delivery kept."""
     limit = LOOKUP_LIMITS[name]
-    append(rejected_lookup_rows(raw, limit), wh.path("quarantine", name))
+    replace_deliveries(rejected_lookup_rows(raw, limit), wh.path("quarantine", name))
     valid = valid_lookup_rows(raw, limit).select("code", "description", "loaded_ts")
-    append(delivery_conflicts(valid, ["code"], ["description"]), wh.path("reports", name))
+    replace_deliveries(delivery_conflicts(valid, ["code"], ["description"]), wh.path("reports", name))
     current = wh.read(spark, "staging", name, schemas.STAGED_LOOKUP)
     merged = merge_lookup(current, lookup_writes(valid))
     overwrite_table(spark, merged, wh.path("staging", name), wh.scratch(name))
@@ -261,6 +291,34 @@ def fact_rows(staged: DataFrame, dim: DataFrame) -> DataFrame:
     return unique_by_key(facts, schemas.FLIGHT_FACT_KEY)
 
 
+def dropped_flights(staged: DataFrame, dim: DataFrame) -> DataFrame:
+    """Every staged flight that ``fact_rows`` leaves out, with the first reason: a code the
+    airport dimension lacks, a code over five characters, or a detail key that another
+    flight shares."""
+    codes = dim.where("iata_code is not null").select("iata_code").distinct()
+    known = staged
+    for role in ("origin", "dest"):
+        known = known.join(codes.select(F.col("iata_code").alias(f"known_{role}")),
+                           F.col(role) == F.col(f"known_{role}"), "left")
+    reason = (F.when(F.col("known_origin").isNull(), "unknown_origin")
+              .when(F.col("known_dest").isNull(), "unknown_dest")
+              .when(F.greatest(F.length("origin"), F.length("dest")) > DETAIL_CODE_LIMIT, "long_code"))
+    marked = known.withColumn("reason", reason).withColumn(
+        "flight_dep_scheduled_ts", combine_date_time(F.col("flight_date"), F.col("crs_dep_time")))
+    key = ["flight_dep_scheduled_ts", "flight_number", "origin", "dest"]
+    shared = (marked.where("reason is null").groupBy(*key).count().where("count > 1")
+              .select(*key, F.lit("key_collision").alias("shared")))
+    columns = ["flight_date", "flight_number", "origin", "dest", "crs_dep_time", "reason",
+               "flight_dep_scheduled_ts", "reporting_airline", "tail_number", "loaded_ts"]
+    return (marked.join(shared, key, "left")
+            .withColumn("reason", F.coalesce("reason", "shared")).where("reason is not null")
+            .select(*columns))
+
+
+def read_dropped_flights(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    return spark.read.parquet(wh.path(*DROPPED_FLIGHTS))
+
+
 def unique_by_key(df: DataFrame, key: list[str]) -> DataFrame:
     """Rows whose key no other row shares (one aggregation, combined map-side)."""
     rest = [c for c in df.columns if c not in key]
@@ -287,21 +345,32 @@ def load_flight_facts(spark: SparkSession, wh: Warehouse, dim: DataFrame,
     facts = fact_rows(staged.where(F.col("flight_date").isin(source)), dim)
     facts = facts.where(F.col("flight_scheduled_date").isin(rebuilt))
     scratch = wh.scratch("facts")
-    overwrite_partitions(spark, facts.withColumn("flight_date", F.col("flight_scheduled_date")),
-                         wh.path(*FACTS), ["flight_date"], scratch)
+    facts = materialize(spark, facts.withColumn("flight_date", F.col("flight_scheduled_date")), scratch)
+    overwrite_partitions(spark, facts, wh.path(*FACTS), ["flight_date"], wh.scratch("fact_parts"))
     # A stored date left without rows (all its flights collide) is emptied too.
-    kept = {r[0] for r in spark.read.parquet(scratch).select("flight_date").distinct().collect()}
+    kept = {r[0] for r in facts.select("flight_date").distinct().collect()}
+    discard(spark, scratch)
     stored = {r[0] for r in wh.read(spark, *FACTS, schemas.FLIGHT_FACTS_STORED)
               .where(F.col("flight_date").isin(rebuilt)).select("flight_date").distinct()
               .collect()}
     for day in sorted(stored - kept):
         empty = spark.createDataFrame([], schemas.FLIGHT_FACTS)
         empty.write.mode("overwrite").parquet(f"{wh.path(*FACTS)}/flight_date={day.isoformat()}")
+    dropped = dropped_flights(staged.where(F.col("flight_date").isin(source)), dim)
+    report_dropped_flights(spark, wh, dropped.where(F.col("flight_date").isin(rebuilt)), rebuilt)
     if move_cursor:
         advance_cursor(spark, wh, batch)
     return LoadResult(batch.consumer, batch, True, {"dates": len(rebuilt)})
 
 
+def report_dropped_flights(spark: SparkSession, wh: Warehouse, dropped: DataFrame,
+                           days: list[_dt.date]) -> None:
+    """Replace the report of dropped flights for ``days``; other days' rows stay."""
+    old = read_or_empty(spark, wh.path(*DROPPED_FLIGHTS), dropped.schema)
+    kept = old.select(*dropped.columns).where(~F.col("flight_date").isin(days))
+    overwrite_table(spark, kept.unionByName(dropped), wh.path(*DROPPED_FLIGHTS), wh.scratch("dropped"))
+
+
 def read_facts(spark: SparkSession, wh: Warehouse) -> DataFrame:
     schema = schemas.FLIGHT_FACTS_STORED
     return wh.read(spark, *FACTS, schema).select(*schemas.FLIGHT_FACT_COLUMNS)

@@ -22,22 +22,6 @@ from flightwx.sources.tables import scan_table
 DEFAULT_AUTHOR = "10"
 
 
-# Raw feeds that are parsed row by row before their first shuffle.
-ROW_PARSED_FEEDS = ("flight_feed", "weather_feed", "feed_lines")
-
-
-def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """``df`` spread round-robin over the cluster when its scan yields fewer
-    partitions than there are task slots (a feed delivered as one large file
-    with a single row group is read by one task).  The copy is not persisted, so
-    each query still reads only the columns it needs.  A scan that is already
-    parallel is left as it is, so large inputs pay nothing."""
-    slots = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 class Inputs:
     """The input tables of one folder, read with their declared schemas."""
 
@@ -45,13 +29,8 @@ class Inputs:
         apply_job_settings(spark)
         self.spark = spark
         self.base = base
-        self._spread: dict[str, DataFrame] = {}
 
     def table(self, name: str, columns: list[str] | None = None) -> DataFrame:
-        if name in ROW_PARSED_FEEDS and columns is None:
-            if name not in self._spread:
-                self._spread[name] = spread(self.spark, scan_table(self.spark, self.base, name))
-            return self._spread[name]
         return scan_table(self.spark, self.base, name, columns)
 
     def flights(self) -> DataFrame:
@@ -162,6 +141,14 @@ def run_network_flight_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return build_facts(inp, fresh_warehouse(spark, "network_flight_facts"), None)
 
 
+def run_dropped_flights(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Staged flights that the detail load leaves out, with the reason, as it reports them."""
+    inp = Inputs(spark, sf_dir)
+    wh = fresh_warehouse(spark, "dropped_flights")
+    build_facts(inp, wh, None)
+    return loads.read_dropped_flights(spark, wh)
+
+
 # ---------------------------------------------------------------- mart
 
 def build_mart(inp: Inputs, wh: Warehouse, home: str | None,

@@ -148,6 +148,10 @@ _SIMPLE_TYPES = {
 }
 
 
+def _type_text(kind: T.DataType) -> str:
+    return kind.simpleString()
+
+
 def _struct(spec: str) -> T.StructType:
     """A schema from ``"name type, ..."`` text (types as in Spark SQL DDL)."""
     fields = []
@@ -156,6 +160,8 @@ def _struct(spec: str) -> T.StructType:
         dtype = (T.DecimalType(int(precision), int(scale)) if kind == "decimal"
                  else _SIMPLE_TYPES[kind])
         fields.append(T.StructField(name, dtype))
+    if ", ".join(f"{f.name} {_type_text(f.dataType)}" for f in fields) != spec:
+        raise ValueError(f"can't read the schema {spec!r}")
     return T.StructType(fields)
 
 

@@ -40,7 +40,8 @@ WEATHER_DECIMAL_FIELDS = {
 }
 WEATHER_INT_FIELDS = ["u_humidity", "ff_wind_speed", "ff10_max_gust_value"]
 
-INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
+INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*\z"
+NUMBER_TEXT = r"^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*\z"
 
 
 def _field_patterns(sep: str) -> tuple[str, str]:
@@ -94,7 +95,7 @@ def _parse_lines(lines: DataFrame, sep: str, names: list[str],
             cols[name] = _int_field(text)
             number_checks.append(_number_ok(text, cols[name]))
         else:
-            cols[name] = text.try_cast(kind)
+            cols[name] = F.when(text.rlike(NUMBER_TEXT), F.trim(text).try_cast(kind))
             number_checks.append(_number_ok(text, cols[name]))
     numbers_ok = F.lit(True)
     for check in number_checks:

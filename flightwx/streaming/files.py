@@ -1,8 +1,8 @@
 """Pick up delivered CSV files from a landing folder, each exactly once.
 
-A file stream of whole text files (``wholetext``) reads every new file once;
-the query checkpoint lists the files already read, so a restart skips them
-and a file written again under a seen name is not read again.  Each file is
+A file stream of whole text files (``wholetext``) reads every new file once.
+The names of ingested files are kept beside the output, so a file written again under
+a known name is skipped whatever the stream's checkpoint remembers.  Each file is
 split into numbered lines and parsed with the delivered-CSV rules; good lines
 and rejected lines are written per micro-batch into ``batch_id`` folders in
 overwrite mode, so a replayed micro-batch replaces its output.
@@ -12,25 +12,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flightwx.sources import delimited
-from flightwx.streaming.staging import run_stream
+from flightwx.sources.tables import read_or_empty
+from flightwx.streaming.staging import MAX_FILE_AGE, run_stream
+
+
+FILE_NAMES = T.StructType([T.StructField("source_file", T.StringType()),
+                           T.StructField("batch_id", T.LongType())])
 
 
 def ingest_flight_files(spark: SparkSession, landing: str, out: str, checkpoint: str,
                         max_files_per_trigger: int = 1) -> None:
     """Parse every new flight file of ``landing`` into ``out``."""
     files = (spark.readStream.format("text").option("wholetext", "true")
-             .option("maxFilesPerTrigger", max_files_per_trigger).load(landing)
+             .option("maxFilesPerTrigger", max_files_per_trigger)
+             .option("maxFileAge", MAX_FILE_AGE).load(landing)
              .select(F.col("_metadata.file_name").alias("source_file"),
                      F.col("value").alias("content")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = delimited.parse_flight_lines(delimited.file_lines(batch))
+        names = f"{out}/files"
+        known = read_or_empty(spark, names, FILE_NAMES).where(F.col("batch_id") != batch_id)
+        fresh = batch.join(known, "source_file", "left_anti")
+        parsed = delimited.parse_flight_lines(delimited.file_lines(fresh))
         delimited.good_lines(parsed, delimited.FLIGHT_CSV_COLUMNS).write.mode("overwrite") \
             .parquet(f"{out}/rows/batch_id={batch_id}")
         delimited.rejected_lines(parsed).write.mode("overwrite") \
             .parquet(f"{out}/quarantine/batch_id={batch_id}")
+        fresh.select("source_file").write.mode("overwrite").parquet(f"{names}/batch_id={batch_id}")
 
     run_stream(files, handle, checkpoint)
 
