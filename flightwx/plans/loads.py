@@ -50,6 +50,7 @@ from flightwx.functions import add_minutes, combine_date_time
 from flightwx.sources.tables import read_or_empty
 
 LOG = ("control", "load_log")
+LAYOUT = ("control", "layout")
 STAGED_FLIGHTS = ("staging", "flights")
 STAGED_WEATHER = ("staging", "weather")
 HISTORY = ("detail", "airport_weather")
@@ -121,6 +122,7 @@ def load_staged_flights(spark: SparkSession, wh: Warehouse, raw: DataFrame,
     batch = cursors.pending_batch(raw, read_log(spark, wh), schemas.FLIGHTS_STAGING, upto)
     if batch.empty:
         return LoadResult(batch.consumer, batch, False)
+    check_layout(spark, wh)
     classified = classify_flights(cursors.batch_rows(raw, batch)).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
@@ -163,6 +165,17 @@ def touched_partitions(stored: DataFrame, writes: DataFrame, parts: list[str]) -
     return stored
 
 
+def check_layout(spark: SparkSession, wh: Warehouse) -> None:
+    """Refuse to load a warehouse with another number of key buckets than it was made with,
+    which would leave a key in two partitions."""
+    schema = schemas.KEY_BUCKETS
+    made = wh.read(spark, *LAYOUT, schema).first()
+    if made is None:
+        append(spark.createDataFrame([(wh.key_buckets,)], schema), wh.path(*LAYOUT))
+    elif made["key_buckets"] != wh.key_buckets:
+        raise ValueError(f"this warehouse has {made['key_buckets']} key buckets, not {wh.key_buckets}")
+
+
 def key_bucket(wh: Warehouse) -> F.Column:
     """The key-hash sub-partition of a staged flight (0 with one bucket)."""
     return F.pmod(F.xxhash64(*schemas.FLIGHT_KEY), F.lit(wh.key_buckets)).cast("int")

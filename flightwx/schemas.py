@@ -195,6 +195,8 @@ FLIGHT_FACTS = _struct(
     "dep_delay_minutes double, cancelled int, cancellation_code string, weather_delay double, "
     "air_time double, distance double")
 
+KEY_BUCKETS = _struct("key_buckets int")
+
 FLIGHT_QUARANTINE = _struct(
     "source_file string, loaded_ts timestamp_ntz, line_no int, reason string")
 WEATHER_QUARANTINE = _struct(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flightwx import schemas
 from flightwx.functions.parsing import clock_minutes, parse_local_datetime
-from flightwx.operators.tables import replace_slice
+from flightwx.operators.tables import Warehouse, replace_slice
 from flightwx.plans import loads
 from flightwx.plans.attribution import weather_reassigned_flights
 from flightwx.plans.runs import Inputs, fresh_warehouse
@@ -56,6 +56,14 @@ def test_a_failed_write_leaves_the_old_slice(spark):
     assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [(2, "y"), (7, "x")]
 
 
+def test_the_number_of_key_buckets_is_fixed(spark):
+    wh = fresh_warehouse(spark, "layout")
+    rows = spark.createDataFrame([raw_flight("04/01/2024", "1200", dt.datetime(2024, 4, 2), 2)], schemas.FLIGHT_FEED)
+    loads.load_staged_flights(spark, wh, rows, move_cursor=False)
+    with pytest.raises(ValueError, match="1 key buckets, not 4"):
+        loads.load_staged_flights(spark, Warehouse(wh.root, key_buckets=4), rows)
+
+
 def observation(time: str, gust: int, stamp: dt.datetime, line: int):
     # Made-up station rows for the test.
     return ("KAAA", time, None, None, None, None, None, None, gust, None, None, None, None, None, stamp, "made_up.csv", line)
