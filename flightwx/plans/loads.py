@@ -80,7 +80,7 @@ class LoadResult:
 # ---------------------------------------------------------------- load log
 
 def read_log(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    return wh.read(spark, *LOG, schemas.LOAD_LOG)
+    return wh.read(spark, *LOG, schemas.LOAD_LOG).select("consumer", "loaded_ts")
 
 
 def seed_log(spark: SparkSession, wh: Warehouse, log: DataFrame) -> None:
