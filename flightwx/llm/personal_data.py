@@ -40,6 +40,7 @@ CONTEXT_CHARS = 60
 ROUNDS = 3
 MIN_VALUES = 3
 MIN_SCORE = 0.6
+PRUNING_SHARE = 16
 SPAN = "array<struct<kind: string, start: int, end: int, value: string, context: string>>"
 
 
@@ -120,8 +121,12 @@ def context_counts(docs: DataFrame, contexts: DataFrame) -> DataFrame:
 
 
 def score_contexts(work: Workspace, docs: DataFrame, scanned: DataFrame, rounds: int = ROUNDS,
-                   min_values: int = MIN_VALUES) -> DataFrame:
-    """Score from 0 to 1 of each context (kind, context) that leads to ``min_values`` values or more."""
+                   min_values: int = MIN_VALUES, min_score: float = MIN_SCORE) -> DataFrame:
+    """Score from 0 to 1 of each context (kind, context) that leads to ``min_values`` values or more.
+
+    Common phrases are ruled out first: where a context already occurs too often in one
+    document of ``PRUNING_SHARE`` to reach ``min_score`` in all of them, it isn't counted
+    further and takes no part."""
     def mentions(column: str, seed: float) -> DataFrame:
         return scanned.select(F.explode(column).alias("s")).select("s.kind", "s.context", "s.value",
                                                                    F.lit(seed).alias("seed"))
@@ -130,8 +135,13 @@ def score_contexts(work: Workspace, docs: DataFrame, scanned: DataFrame, rounds:
              .groupBy("kind", "context", "value").agg(F.count("*").alias("n"), F.max("seed").alias("seed")))
     wide = links.groupBy("kind", "context").count().where(F.col("count") >= min_values).drop("count")
     links = work.store(links.join(wide, ["kind", "context"]), "links")
-    occurrences = work.store(context_counts(docs, work.store(links.select("context").distinct(), "contexts")),
-                             "occurrences")
+    uses = work.store(links.groupBy("context").agg(F.sum("n").alias("uses")), "contexts")
+    part = docs.where(F.pmod(F.xxhash64("text"), PRUNING_SHARE) == 0)
+    common = context_counts(part, uses.select("context")).join(uses, "context").where(
+        F.col("occurrences") * min_score > F.col("uses")).select("context")
+    specific = work.store(uses.join(common, "context", "left_anti").select("context"), "specific")
+    links = work.store(links.join(specific, "context"), "specific-links")
+    occurrences = work.store(context_counts(docs, specific), "occurrences")
     values = links.groupBy("kind", "value").agg(F.max("seed").alias("score"))
     scores = None
     for _ in range(rounds):
@@ -155,7 +165,7 @@ def find_personal_data(work: Workspace, docs: DataFrame, min_score: float = MIN_
     """
     also = also or []
     scanned = work.store(scan_texts(docs, also).withColumn("row", F.monotonically_increasing_id()), "scanned")
-    trusted = score_contexts(work, docs, scanned).where(F.col("score") >= min_score).select("kind", "context")
+    trusted = score_contexts(work, docs, scanned, min_score=min_score).where(F.col("score") >= min_score).select("kind", "context")
     added = (scanned.select("row", F.explode("maybe").alias("s"))
              .select("row", "s", "s.kind", "s.context").join(trusted, ["kind", "context"])
              .groupBy("row").agg(F.collect_list("s").alias("added")))
