@@ -8,9 +8,9 @@ weighted Jaccard similarity.  Only the early darts are thrown, about as many as
 signature needs, so long documents cost little more than reading them.
 
 Documents that agree in a whole band of coordinates may be near copies.  In each such
-bucket the shingle sets of all documents are compared with the most typical one's, not
-with each other; further rounds take the next most typical one where documents of several
-groups remain.
+bucket the shingle sets of all documents are first compared with the most typical one's,
+which joins large groups cheaply.  Where documents of several groups remain, each is then
+compared with all those of other groups, in blocks of bounded size that return links only.
 """
 
 from __future__ import annotations
@@ -19,10 +19,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightwx.llm.components import connected_components
+from flightwx.llm.components import connected_components, merge_links
 from flightwx.llm.shingles import mix, shingle_sets
 from flightwx.llm.tables import Workspace, read_table
 from flightwx.llm.tokens import text_slices
@@ -31,6 +31,10 @@ SIMILARITY = 0.8
 BANDS = 20
 BAND_SIZE = 6
 SLICE_BYTES = 4 << 20
+PIVOT_ROUNDS = 2
+BLOCK = 512
+BLOCK_BYTES = 16 << 20
+COLUMNS = 4096
 
 
 def dart_signatures(owner: np.ndarray, element: np.ndarray, owners: int, size: int,
@@ -127,6 +131,75 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataF
         compare, "a long, b long")
 
 
+def common_shingles(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Number of shingles that each of the sets ``left`` has in common with each of ``right``."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    several = count > 1
+    owner, column = owner[several[column]], (np.cumsum(several) - 1)[column[several[column]]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(left), len(right)), dtype=np.float32)
+    for at in range(0, int(several.sum()), COLUMNS):
+        a, b = np.searchsorted(column, [at, at + COLUMNS])
+        has = np.zeros((len(sets), min(COLUMNS, int(several.sum()) - at)), dtype=np.float32)
+        has[owner[a:b], column[a:b] - at] = 1
+        common += has[left] @ has[right].T
+    return common
+
+
+def compare_block(rows: pa.Table, similarity: float, first: int, second: int) -> pa.Table:
+    """Links (a, b) from each document to the first one of what the similar pairs between
+    two parts of a bucket connect (or within one part, if they are the same)."""
+    node, group, part = (rows[name].to_numpy() for name in ("node", "group", "part"))
+    left, right = np.flatnonzero(part == first), np.flatnonzero(part == second)
+    other = group[left][:, None] != group[right]
+    if not other.any():
+        return pa.table({"a": node[:0], "b": node[:0]})
+    sets = [np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in rows["shingles"]]
+    size = np.array([len(s) for s in sets])
+    common = common_shingles(sets, left, right).astype(np.float64)
+    near = other & (common >= similarity * (size[left][:, None] + size[right] - common))
+    i, j = np.nonzero(near)
+    a, b = merge_links(node[left[i]], node[right[j]])
+    return pa.table({"a": a[a != b], "b": b[a != b]})
+
+
+def bucket_links(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) that connect all similar documents of different groups in each bucket of
+    ``members`` (band, node, group).
+
+    A bucket too large for one block is split into parts that meet in pairs.  Documents of
+    its largest group have parts of their own, which don't meet each other."""
+    def parts(size: Column) -> Column:
+        return F.greatest(F.ceil(size["n"] / BLOCK), F.ceil(size["bytes"] / BLOCK_BYTES)).cast("int")
+
+    def part(of: Column) -> Column:
+        return F.pmod(F.xxhash64("node"), of).cast("int")
+
+    sizes = members.join(sets.select("node", F.length("shingles").alias("bytes")), "node").groupBy(
+        "band", "group").agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes"))
+    buckets = sizes.groupBy("band").agg(
+        F.count("*").alias("groups"), F.sum("n").alias("n"), F.sum("bytes").alias("bytes"),
+        F.max(F.struct("n", "bytes", "group")).alias("main")).where("groups > 1")
+    rest = F.struct((F.col("n") - F.col("main.n")).alias("n"), (F.col("bytes") - F.col("main.bytes")).alias("bytes"))
+    whole = parts(F.struct("n", "bytes")) == 1
+    buckets = buckets.select(
+        "band", F.when(~whole, F.col("main.group")).alias("main"), F.when(whole, 1).otherwise(parts(rest)).alias("rest"),
+        F.when(whole, 0).otherwise(parts(F.col("main"))).alias("mains"))
+    in_main = F.coalesce(F.col("group") == F.col("main"), F.lit(False))
+    blocks = (members.join(buckets, "band")
+              .withColumn("part", F.when(in_main, F.col("rest") + part(F.greatest("mains", F.lit(1)))).otherwise(part(F.col("rest"))))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("rest") - 1 + F.when(in_main, 0).otherwise(F.col("mains")))))
+              .select("band", "node", "group", "part", F.least("part", "other").alias("first"),
+                      F.greatest("part", "other").alias("second")))
+
+    def compare(key: tuple, table: pa.Table) -> pa.Table:
+        return compare_block(table, similarity, key[1].as_py(), key[2].as_py())
+
+    return blocks.join(sets, "node").groupBy("band", "first", "second").applyInArrow(compare, "a long, b long")
+
+
 def near_copy_groups(work: Workspace, docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Group of near copies that each document of ``docs`` (doc_id, text) belongs to.
 
@@ -149,25 +222,27 @@ def near_copy_groups(work: Workspace, docs: DataFrame, similarity: float = SIMIL
         members.select("node").distinct(), "node")), "shingles")
 
     links = groups = None
-    while True:
-        if groups is not None:  # only buckets that still hold several groups
+    for last in [False] * PIVOT_ROUNDS + [True]:
+        if groups is not None:
             members = members.join(groups, "node", "left").select(
                 "band", "node", "rank", F.coalesce("component", "node").alias("group"))
         else:
             members = members.withColumn("group", F.col("node"))
-        pivots = members.groupBy("band").agg(
-            F.max(F.struct("rank", "node", "group")).alias("pivot"),
-            F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high").select(
-            "band", F.col("pivot.node").alias("pivot"), F.col("pivot.group").alias("pivot_group"))
-        compared = members.join(pivots, "band")
-        pairs = (compared.where(F.col("group") != F.col("pivot_group"))
-                 .select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct())
-        found = work.store(similar_pairs(pairs, sets, similarity), "found")
-        if found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        groups = connected_components(work, links)
-        members = work.store(compared.where("node <> pivot").select("band", "node", "rank"), "buckets")
+        if last:
+            found = work.store(bucket_links(members, sets, similarity), "found")
+        else:
+            pivots = members.groupBy("band").agg(
+                F.max(F.struct("rank", "node", "group")).alias("pivot"),
+                F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high").select(
+                "band", F.col("pivot.node").alias("pivot"), F.col("pivot.group").alias("pivot_group"))
+            compared = members.join(pivots, "band")
+            pairs = (compared.where(F.col("group") != F.col("pivot_group"))
+                     .select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct())
+            found = work.store(similar_pairs(pairs, sets, similarity), "found")
+            members = work.store(compared.where("node <> pivot").select("band", "node", "rank"), "buckets")
+        if not found.isEmpty():
+            links = found if links is None else links.union(found)
+            groups = connected_components(work, links)
 
     if groups is None:
         groups = nodes.select("node", F.col("node").alias("component")).limit(0)

@@ -6,7 +6,8 @@ import random
 
 import numpy as np
 
-from flightwx.llm.components import connected_components, contract_stars
+from flightwx.llm import near_copies
+from flightwx.llm.components import connected_components, contract_stars, merge_links
 from flightwx.llm.near_copies import dart_signatures, drop_near_copies, near_copy_groups
 from tests.llm.conftest import sentence
 
@@ -90,3 +91,37 @@ def test_components(spark, work):
     assert {tuple(r) for r in connected_components(work, df, one_task=0).collect()} == expected
     assert contract_stars(work, df.limit(0)).count() == 0
     assert connected_components(work, df.limit(0)).count() == 0
+
+
+def family(start: int, size: int, near: int) -> list[tuple[int, str]]:
+    """Texts that share a template but are no near copies, and ``near`` pairs of near copies among them."""
+    rng = random.Random(start)
+    template = sentence(start, 200)
+    rows = [(start + i, edit(template, [10 * p + rng.randrange(3) for p in rng.sample(range(20), 5)])
+             + " " + sentence(start + i, 15)) for i in range(size)]
+    return rows + [(start + size + i, edit(rows[-1 - i][1], [205])) for i in range(near)]
+
+
+def test_near_copies_within_a_template_family(spark, work, monkeypatch):
+    rows = family(1000, 80, 6) + family(2000, 3, 1)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = brute_force(rows)
+    assert len(set(expected.values())) == len(rows) - 7
+    for block in (512, 7):
+        monkeypatch.setattr(near_copies, "BLOCK", block)
+        got = {r["doc_id"]: r["class_id"] for r in near_copy_groups(work, docs).collect()}
+        assert got == expected
+
+
+def test_blocks_link_all_similar_documents(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK", 4)
+    sets = [np.arange(50 * i, 50 * i + 40, dtype=np.uint64) for i in range(12)]
+    sets += [s[1:] for s in sets[:5]] + [sets[0]] * 20
+    groups = [*range(17)] + [100] * 20
+    members = spark.createDataFrame([(b, i, g) for b in (1, 2) for i, g in enumerate(groups)],
+                                    "band long, node long, group long")
+    shingles = spark.createDataFrame([(i, s.tobytes()) for i, s in enumerate(sets)], "node long, shingles binary")
+    links = [tuple(r) for r in near_copies.bucket_links(members, shingles, 0.8).collect()]
+    nodes, lowest = merge_links(*np.array(links + [(17, i) for i in range(17, 37)]).T)
+    assert dict(zip(nodes.tolist(), lowest.tolist(), strict=True)) == (
+        {i: i % 12 for i in range(17) if i < 5 or i >= 12} | dict.fromkeys(range(17, 37), 0))
