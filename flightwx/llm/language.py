@@ -233,15 +233,27 @@ def identify_languages(docs: DataFrame, model: Model, penalty: float = SWITCH_PE
                   "spans array<struct<lang: string, start: int, end: int>>")
 
 
+def has_letters(texts: pa.Array) -> np.ndarray:
+    """Whether each text has a letter; a null text has none."""
+    words = split_words(texts)
+    before = np.concatenate([[0], np.cumsum(words.letters[words.index])])
+    return np.diff(before[words.bounds]) > 0
+
+
 def keep_identified(docs: DataFrame, model: Model, penalty: float = SWITCH_PENALTY) -> DataFrame:
-    """The rows of ``docs`` whose text is in some language, with all their columns."""
+    """The rows of ``docs`` whose text is in some language, with all their columns.
+
+    If nothing was learnt, every text with a letter counts as such."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch, max_bytes=SLICE_BYTES):
-                lang = label_texts(rows.column("text"), shared.value, penalty).lang
-                yield rows.filter(pc.not_equal(lang, UNDETERMINED))
+                if shared.value.languages:
+                    lang = label_texts(rows.column("text"), shared.value, penalty).lang
+                    yield rows.filter(pc.not_equal(lang, UNDETERMINED))
+                else:
+                    yield rows.filter(pa.array(has_letters(rows.column("text"))))
 
     return docs.mapInArrow(keep, docs.schema)
 

@@ -47,6 +47,8 @@ def test_nothing_learnt(spark):
     empty = train(spark.createDataFrame([], "text string, lang string"))
     docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
     assert identify_languages(docs, empty).first()["lang"] == "und"
+    odd = spark.createDataFrame([(2, None), (3, ""), (4, "12 ## 3"), (5, "7 words"), (6, "слово")], docs.schema)
+    assert [r["doc_id"] for r in keep_identified(docs.union(odd), empty).orderBy("doc_id").collect()] == [1, 5, 6]
 
 
 def test_best_path_is_the_best_of_all():
