@@ -26,7 +26,6 @@ THRESHOLD = 0.98
 CELL_SIZE = 4096
 MOST_CELLS = 1024
 TRAINING_ROWS = 50_000
-SAFETY = 4.0
 BLOCK = 2048
 SEED = 11
 
@@ -46,10 +45,9 @@ def fit_cells(vectors: DataFrame, count: int) -> np.ndarray:
 def assign_cells(nodes: DataFrame, centres: np.ndarray, size: int, threshold: float) -> DataFrame:
     """Rows (node, label, copies, embedding, cell, home) for the home cell and every visited one.
 
-    A partner within ``threshold`` is at most ``reach`` away.  It lies behind a border
-    only if it is off in just that direction, which for a random direction has a spread
-    of reach / sqrt(size); cells within ``SAFETY`` times that are visited."""
-    reach = np.sqrt(2 - 2 * threshold) * min(SAFETY / np.sqrt(size), 1.0)
+    A partner within ``threshold`` is at most ``reach`` away, in whatever direction, so
+    every cell whose border is that near is visited."""
+    reach = np.sqrt(max(2 - 2 * threshold, 0.0))
     apart = np.linalg.norm(centres[:, None] - centres[None], axis=2) if len(centres) else centres
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from flightwx.llm import vector_copies
 from flightwx.llm.vector_copies import compare_block, near_vector_groups
 from flightwx.llm.vector_search import nearest_vectors
 
@@ -68,6 +69,20 @@ def test_links_and_groups_match_brute_force(spark, work):
     assert near_vector_groups(work, df.limit(0)).count() == 0
 
 
+def test_links_across_cell_borders(spark, work, monkeypatch):
+    """Pairs that differ just in the direction that separates two clusters, at their border."""
+    monkeypatch.setattr(vector_copies, "CELL_SIZE", 75)
+    rng = np.random.default_rng(5)
+    rows = 0.002 * rng.standard_normal((150, 64))
+    angle = np.concatenate([rng.normal(0.3, 0.05, 55), rng.normal(1.27, 0.05, 55), np.linspace(0.5, 1.07, 40)])
+    rows[:, 0] += np.cos(angle)
+    rows[:, 1] += np.sin(angle)
+    data = [(i, r.tolist(), 1, "x", "y") for i, r in enumerate(rows.astype(np.float32))]
+    near = cosines(data) >= 0.98
+    got = {r["vec_id"]: r["n_links"] for r in near_vector_groups(work, spark.createDataFrame(data, SCHEMA)).collect()}
+    assert got == {i: near[i].sum() - 1 for i in range(150)}
+
+
 def test_a_vector_may_repeat(spark, work):
     row = (1, [1.0, 2.0], 3, "x", "y")
     got = near_vector_groups(work, spark.createDataFrame([row, row, (2, [1.0, 2.0], 3, "x", "y")], SCHEMA)).collect()
