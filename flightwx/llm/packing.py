@@ -31,7 +31,7 @@ END_ID = 2
 BINS = 64
 DEPTH = 3
 STEPS = 400
-BLOCK_TOKENS = 3_000_000
+BLOCK_TOKENS = 1_000_000
 
 PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, "
           "`offset` long, ids binary")

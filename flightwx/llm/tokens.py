@@ -3,13 +3,17 @@
 Texts repeat their words, so a batch is split at spaces and line breaks, each distinct word is
 encoded once by the tokenizers library and remembered for later batches, and the
 texts' ids are put together from the words' ids.  Pre-tokenizers that cut before a space or line break give the same
-ids this way as for the whole text, except within longer runs of white space; texts
-holding such runs are encoded whole.
+ids this way as for the whole text, except within longer runs of white space and around
+special tokens written out in the text; texts holding either are encoded whole.
+
+A Spark executor runs several workers beside its JVM, so a worker's scratch arrays and
+remembered words are kept to a few tens of megabytes each.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,18 +25,18 @@ SPACES = r"[\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\
 SEPARATOR = "~"
 LINE = "\x01"  # stands for the line break before a word
 WORDS_PER_CALL = 4096
-SLICE_BYTES = 8 << 20
-KNOWN_WORDS = 2_500_000
+SLICE_BYTES = 2 << 20
+KNOWN_WORDS = 600_000
+GATHER_VALUES = 1 << 18
+CALL_LETTERS = 1 << 17
 
 
 def load_tokenizer(path: str):
-    """The tokenizer in ``path``; its special tokens' strings are ordinary text."""
+    """The tokenizer in ``path``, running in this thread alone."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(path)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -55,10 +59,24 @@ def text_slices(batch: pa.RecordBatch, column: str = "text",
 
 
 def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Concatenate ``values[start:start + length]`` over all pairs."""
-    total = int(lengths.sum())
-    shift = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
-    return values[shift + np.arange(total)]
+    """Concatenate ``values[start:start + length]`` over all pairs.
+
+    The index arrays cover about ``GATHER_VALUES`` values at a time (a longer pair is
+    copied alone)."""
+    ends = np.cumsum(lengths)
+    out = np.empty(int(ends[-1]) if len(ends) else 0, dtype=values.dtype)
+    first, done = 0, 0
+    while first < len(lengths):
+        last = max(first + 1, int(np.searchsorted(ends, done + GATHER_VALUES, side="right")))
+        size = int(ends[last - 1]) - done
+        if last == first + 1:
+            out[done:done + size] = values[starts[first]:starts[first] + size]
+        else:
+            many = lengths[first:last]
+            shift = np.repeat(starts[first:last] - (ends[first:last] - many - done), many)
+            out[done:done + size] = values[shift + np.arange(size)]
+        first, done = last, done + size
+    return out
 
 
 def _joined(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -67,9 +85,17 @@ def _joined(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _encode_each(tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts one after another, and how many each has."""
-    return _joined([np.asarray(e.ids, dtype=np.uint32)
-                    for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+    """Ids of all texts one after another, and how many each has.  The tokenizer's results
+    take many times the room of the ids, so it gets about ``CALL_LETTERS`` at a time."""
+    parts, first = [], 0
+    ends = np.cumsum(np.fromiter(map(len, texts), dtype=np.int64, count=len(texts)))
+    while first < len(texts):
+        done = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, done + CALL_LETTERS, side="right")))
+        parts += [np.asarray(e.ids, dtype=np.uint32) for e in
+                  tokenizer.encode_batch_fast(texts[first:last], add_special_tokens=False)]
+        first = last
+    return _joined(parts)
 
 
 def _encode_plain(tokenizer, words: list[str], mark: int) -> tuple[np.ndarray, np.ndarray]:
@@ -91,6 +117,8 @@ class TextEncoder:
         self.end = np.asarray([end_id], dtype=np.uint32)
         self.known_words = known_words
         self.mark = self.tokenizer.encode(" " + SEPARATOR, add_special_tokens=False).ids
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = "|".join(re.escape(content) for content in special)
         self.words = pa.array([], pa.large_string())
         self.ids, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
         self.edges, self.met = np.zeros((0, 2), bool), np.zeros(0, bool)
@@ -147,31 +175,35 @@ class TextEncoder:
         offsets of the texts in them (one more than texts).  A null text is empty."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         marked = pc.match_substring(texts, LINE)
+        if self.special:
+            marked = pc.or_(marked, pc.match_substring_regex(texts, self.special))
         parts = pc.split_pattern(pc.if_else(marked, "", pc.replace_substring(texts, "\n", " " + LINE)), " ")
         bounds = parts.offsets.to_numpy().astype(np.int64)
         first = bounds[:-1]
         words = parts.values.dictionary_encode()
-        index = words.indices.to_numpy(zero_copy_only=False)
+        index = words.indices.to_numpy(zero_copy_only=False).astype(np.int64)
         heads = words.dictionary.take(pa.array(index[first])).to_pylist()
-        index = self._places(words.dictionary)[index]
+        place = self._places(words.dictionary)
+        edges, known = self.edges[place], self.sizes[place]
+        known_ids = gather(self.ids, (np.cumsum(self.sizes) - self.sizes)[place], known)
 
         # white space on both sides of a space or line break: such texts are encoded whole
-        before, after = self.edges[index, 1], self.edges[index, 0]
+        before, after = edges[index, 1], edges[index, 0]
         before[first] &= np.fromiter((h != "" for h in heads), dtype=bool, count=len(heads))
         after[first] = False
         cut = np.flatnonzero(before[:-1] & after[1:]) + 1
         whole = np.union1d(np.searchsorted(bounds, cut, side="right") - 1,
                            np.flatnonzero(marked.to_numpy(zero_copy_only=False)))
-        nothing = len(self.sizes) + len(heads)
+        nothing = len(known) + len(heads)
         for i in whole:
             heads[i] = texts[int(i)].as_py()
             index[bounds[i]:bounds[i + 1]] = nothing
 
         head_ids, head_sizes = _encode_each(self.tokenizer, heads)
-        values = np.concatenate([self.ids, head_ids, self.end])
-        sizes = np.concatenate([self.sizes, head_sizes, [0, 1]])
+        values = np.concatenate([known_ids, head_ids, self.end])
+        sizes = np.concatenate([known, head_sizes, [0, 1]])
         starts = np.cumsum(sizes) - sizes
-        index[first] = len(self.sizes) + np.arange(len(heads))
+        index[first] = len(known) + np.arange(len(heads))
         index = np.insert(index, bounds[1:], nothing + 1)
         lengths = sizes[index]
         ends = np.concatenate([[0], np.cumsum(lengths)])

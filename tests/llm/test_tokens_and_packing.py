@@ -12,12 +12,13 @@ import pyarrow as pa
 import pytest
 from pyarrow import orc
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from flightwx.llm.packing import pack_documents, pack_lengths, pattern_repeats
 from flightwx.llm.token_files import (
     part_starts, read_token_files, token_checksums, write_token_files,
 )
-from flightwx.llm.tokens import TextEncoder, load_tokenizer, tokenizer_file
+from flightwx.llm.tokens import TextEncoder, tokenizer_file
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 
@@ -29,7 +30,7 @@ def test_ids_equal_those_of_whole_texts(name):
              "<|endoftext|>"]
     texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(25))) for _ in range(800)] + [None, ""]
     encoder = TextEncoder(tokenizer_file(name), 2, known_words=200)
-    tokenizer = load_tokenizer(tokenizer_file(name))
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
     for at in range(0, len(texts), 100):
         some = texts[at:at + 100]
         ids, offsets = encoder.encode(pa.array(some, pa.string()))
@@ -68,7 +69,7 @@ def test_packed_documents_hold_their_ids(spark, odd_docs, no_docs):
     texts = Counter((r["doc_id"], r["text"]) for r in odd_docs.collect())
     expected = Counter()
     for (doc_id, text), n in texts.items():
-        ids = load_tokenizer(path).encode(text or "", add_special_tokens=False).ids + [2]
+        ids = Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids + [2]
         expected[doc_id] += n * len(ids)
         if n == 1 and list(texts)[0][0] is not None:
             pieces = sorted((r["start"], r["ids"]) for r in rows if r["doc_id"] == doc_id)
@@ -84,7 +85,7 @@ def test_token_files_round_trip(spark, work, odd_docs, no_docs):
     name, path = tokenizer_file(FILES[1]), work.path("ids")
     write_token_files(odd_docs, name, path)
     stored = read_token_files(spark, path)
-    tokenizer = load_tokenizer(name)
+    tokenizer = Tokenizer.from_file(name)
     expected = sorted((str(r["doc_id"]), tokenizer.encode(r["text"] or "", add_special_tokens=False).ids + [2])
                       for r in odd_docs.collect())
     assert sorted((str(r["doc_id"]), r["ids"]) for r in stored.collect()) == expected
