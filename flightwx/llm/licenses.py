@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightwx.llm.tables import read_table
-from flightwx.llm.tokens import text_slices
+from flightwx.llm.tokens import lower_ascii, text_slices
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -202,7 +202,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for rows in text_slices(batch):
                 texts = pc.fill_null(rows.column("text").cast(pa.large_string()), "")
-                words = pc.replace_substring_regex(pc.ascii_lower(texts), SEPARATORS, " ")
+                words = pc.replace_substring_regex(lower_ascii(texts), SEPARATORS, " ")
                 words = pc.utf8_trim(words, " ")
                 some = pc.not_equal(words, "")
                 count = pc.if_else(some, pc.add(pc.count_substring(words, " "), 1), 0)

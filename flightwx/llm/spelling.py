@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightwx.llm.tables import Workspace
-from flightwx.llm.tokens import text_slices
+from flightwx.llm.tokens import lower_ascii, text_slices
 
 NO_LETTERS = r"[^a-z\x{C0}-\x{FF}]+"
 SHORTEST = 7
@@ -45,7 +45,7 @@ def count_words(docs: DataFrame, shortest: int = SHORTEST, fewest: int = FEWEST)
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch):
-                texts = pc.ascii_lower(pc.fill_null(rows.column("text").cast(pa.large_string()), ""))
+                texts = lower_ascii(pc.fill_null(rows.column("text").cast(pa.large_string()), ""))
                 spaced = pc.replace_substring_regex(texts, NO_LETTERS, " ")
                 words, n = pc.list_flatten(pc.split_pattern(spaced, " ")).value_counts().flatten()
                 long = pc.greater_equal(pc.utf8_length(words), shortest)

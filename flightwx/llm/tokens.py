@@ -58,6 +58,12 @@ def text_slices(batch: pa.RecordBatch, column: str = "text",
         start = stop
 
 
+def lower_ascii(texts: pa.Array) -> pa.Array:
+    """``texts`` with A-Z in lower case.  They are copied first, because Arrow lower-cases a
+    slice of an array with wrong offsets."""
+    return pc.ascii_lower(texts.take(pa.array(np.arange(len(texts)))))
+
+
 def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Concatenate ``values[start:start + length]`` over all pairs.
 

@@ -37,7 +37,8 @@ def test_base_phrases_equal_a_plain_search(spark):
     rng = random.Random(3)
     parts = [*(w for p in [*BASE_PHRASES, *NOTICE_PHRASES] for w in p.split()), "MIT", "License", "É", "x9"]
     texts = ["".join(rng.choice(parts) + rng.choice([" ", "-", "\n", ".\t", "", "\x7f"]) for _ in range(40))
-             for _ in range(500)] + [None, "", " . ", "mit license mit license", "MIT LİCENSE", "word " * 40_000 + "MIT license"]
+             for _ in range(500)] + [None, "", " . ", "mit license mit license", "MIT LİCENSE", "word " * 500_000 + "MIT license",
+        "é" * 99 + " After a very long text: MIT License"]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)] + [(None, texts[0], 1)],
                                  "doc_id long, text string, n_words int")
     rows = scan_licenses(docs).collect()

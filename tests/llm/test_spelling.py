@@ -32,7 +32,7 @@ def expected_rows(texts: list[str | None]) -> list[tuple]:
 def test_variants_equal_a_comparison_of_all_pairs(spark, work, odd_docs, no_docs):
     rng = random.Random(5)
     stems = ["aaaaaaa", "aaaaaaaa", "abababab", "Letters", "lettters", "ÉCOLEété", "z" * 3000]
-    texts: list[str | None] = [None, "", "short", "letters " * 2000, "lettres " * 150, "lettrees " * 15]
+    texts: list[str | None] = [None, "", "short", "é " * 800_000, "letters " * 2000, "lettres " * 150, "lettrees " * 15]
     for _ in range(600):
         word = rng.choice(stems)
         for _ in range(rng.randrange(3)):
