@@ -1,9 +1,10 @@
-"""The warehouse layers as pure DataFrame plans, without writing anything.
+"""The warehouse layers as DataFrame plans, without a warehouse.
 
 Starting from an empty warehouse, a load of every delivery gives exactly the
 set-based results below, so reports and analyses can plan straight from the
-raw feeds and let Catalyst see the whole query.  The written loads in
-``loads.py`` produce the same tables; tests hold the two to each other.
+raw feeds and let Catalyst see the whole query.  Only the weather intervals, a small
+table beside the flights, are stored once for the joins that read them several times.
+The written loads in ``loads.py`` produce the same tables; tests hold the two to each other.
 """
 
 from __future__ import annotations
@@ -14,10 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightwx import schemas
-from flightwx.operators.asof import interval_join
+from flightwx.operators.asof import asof_join
 from flightwx.operators.deliveries import delivery_writes
+from flightwx.operators.tables import materialize
 from flightwx.operators.validate import typed_flights, typed_weather
 from flightwx.plans import loads
+from flightwx.session import new_run_folder
 
 
 def staged_flights(raw: DataFrame, home: str | None = None) -> DataFrame:
@@ -37,6 +40,12 @@ def weather_history(raw_weather: DataFrame, dim: DataFrame) -> DataFrame:
     return loads.classify_intervals(staged_weather(raw_weather), dim)
 
 
+def stored_weather_history(raw_weather: DataFrame, dim: DataFrame) -> DataFrame:
+    """``weather_history`` written to a folder of this run and read back."""
+    spark = raw_weather.sparkSession
+    return materialize(spark, weather_history(raw_weather, dim), new_run_folder(spark, "weather_history"))
+
+
 def flight_facts(raw_flights: DataFrame, dim: DataFrame, home: str | None = None) -> DataFrame:
     return loads.fact_rows(staged_flights(raw_flights, home), dim)
 
@@ -44,7 +53,7 @@ def flight_facts(raw_flights: DataFrame, dim: DataFrame, home: str | None = None
 def departure_mart(raw_flights: DataFrame, raw_weather: DataFrame, dim: DataFrame,
                    home: str | None, author: str, run_ts: _dt.datetime) -> DataFrame:
     return loads.departure_rows(flight_facts(raw_flights, dim, home),
-                                weather_history(raw_weather, dim), author, run_ts)
+                                stored_weather_history(raw_weather, dim), author, run_ts)
 
 
 def mart_with_flags(raw_flights: DataFrame, raw_weather: DataFrame, dim: DataFrame,
@@ -54,8 +63,8 @@ def mart_with_flags(raw_flights: DataFrame, raw_weather: DataFrame, dim: DataFra
     facts = flight_facts(raw_flights, dim, home).where(F.col("tail_number").isNotNull())
     cols = ["weather_type_dk", "t", "max_gws", "w_speed", "date_start", "date_end",
             *schemas.WEATHER_FLAGS]
-    return interval_join(facts, weather_history(raw_weather, dim), "airport_origin_dk",
-                         "airport_dk", "flight_dep_scheduled_ts", "date_start", "date_end", cols)
+    return asof_join(facts, stored_weather_history(raw_weather, dim), "airport_origin_dk",
+                     "airport_dk", "flight_dep_scheduled_ts", "date_start", "date_end", cols)
 
 
 def asof_weather(facts: DataFrame, history: DataFrame) -> DataFrame:
@@ -64,8 +73,8 @@ def asof_weather(facts: DataFrame, history: DataFrame) -> DataFrame:
     that is the interval holding the departure, and its start is the
     observation time."""
     cols = ["date_start", "weather_type_dk", "t", "max_gws", "w_speed"]
-    joined = interval_join(facts, history, "airport_origin_dk", "airport_dk",
-                           "flight_dep_scheduled_ts", "date_start", "date_end", cols)
+    joined = asof_join(facts, history, "airport_origin_dk", "airport_dk",
+                       "flight_dep_scheduled_ts", "date_start", "date_end", cols)
     return joined.select(
         "flight_dep_scheduled_ts", "flight_number_reporting_airline", "origin_code",
         "dest_code", "airport_origin_dk", F.col("date_start").alias("obs_ts"),

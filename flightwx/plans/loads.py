@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from flightwx import schemas
 from flightwx.operators import cursors
-from flightwx.operators.asof import interval_join
+from flightwx.operators.asof import asof_join
 from flightwx.operators.deliveries import (
     delivery_conflicts, delivery_writes, lookup_writes, merge_lookup, upsert,
 )
@@ -411,9 +411,9 @@ def departure_rows(facts: DataFrame, history: DataFrame, author: str,
     """Each fact with a tail number (an empty one counts) and the weather interval
     of its origin airport that holds the scheduled departure."""
     flights = facts.where(F.col("tail_number").isNotNull())
-    joined = interval_join(flights, history, "airport_origin_dk", "airport_dk",
-                           "flight_dep_scheduled_ts", "date_start", "date_end",
-                           WEATHER_COLUMNS_FOR_MART)
+    joined = asof_join(flights, history, "airport_origin_dk", "airport_dk",
+                       "flight_dep_scheduled_ts", "date_start", "date_end",
+                       WEATHER_COLUMNS_FOR_MART)
     return joined.select(
         *[F.col(c) for c in schemas.MART_COLUMNS if c not in ("author", "loaded_ts")],
         F.lit(author).alias("author"), cursors.ntz(run_ts).alias("loaded_ts"))

@@ -110,7 +110,7 @@ def run_asof_weather_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     inp = Inputs(spark, sf_dir)
     dim = inp.airports()
     return frames.asof_weather(frames.flight_facts(inp.flights(), dim),
-                               frames.weather_history(inp.weather(), dim))
+                               frames.stored_weather_history(inp.weather(), dim))
 
 
 def run_stale_weather_departures(spark: SparkSession, sf_dir: str,
