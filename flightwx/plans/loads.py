@@ -13,7 +13,7 @@ table                      partitioned by          rewritten per run
 staging/flights            flight_date/key_bucket  buckets the batch touches
 staging/weather            obs_date                dates the batch touches
 staging/<lookup>           (small, whole)          whole table
-detail/airport_weather     airport_dk              airports the batch touches
+detail/airport_weather     airport_dk/month        touched months, ones before
 detail/flights             flight_date             touched dates, neighbours
 mart/fact_departure        author                  the author's slice
 =========================  ======================  ==========================
@@ -37,7 +37,7 @@ from flightwx.operators.deliveries import (
     delivery_conflicts, delivery_writes, lookup_writes, merge_lookup, upsert,
 )
 from flightwx.operators.dimensions import lookup_key, lookup_roles
-from flightwx.operators.intervals import validity_intervals, weather_flags
+from flightwx.operators.intervals import time_bucket, validity_intervals, weather_flags
 from flightwx.operators.tables import (
     Warehouse, append, discard, materialize, overwrite_partitions, overwrite_table,
     replace_deliveries, replace_slice,
@@ -254,33 +254,78 @@ def load_staged_lookup(spark: SparkSession, wh: Warehouse, raw: DataFrame, name:
 
 # ---------------------------------------------------------------- detail
 
-def classify_intervals(observations: DataFrame, dim: DataFrame) -> DataFrame:
-    """Staged observations to classified validity intervals per airport."""
+INTERVAL_STARTS = [c for c in schemas.WEATHER_HISTORY_COLUMNS if c != "date_end"]
+
+
+def classify_observations(observations: DataFrame, dim: DataFrame) -> DataFrame:
+    """Staged observations with their airport, flags and start: intervals without an end."""
     keyed = lookup_key(observations, dim, "icao", "icao_code", "airport_dk")
-    flagged = weather_flags(keyed).withColumn("max_gws", F.col("ff10_max_gust_value")) \
-        .withColumn("w_speed", F.col("ff_wind_speed"))
-    intervals = validity_intervals(flagged, ["airport_dk"], "local_datetime", "date_start",
-                                   "date_end")
+    return (weather_flags(keyed).withColumn("max_gws", F.col("ff10_max_gust_value"))
+            .withColumn("w_speed", F.col("ff_wind_speed"))
+            .withColumn("date_start", F.col("local_datetime")))
+
+
+def close_intervals(starts: DataFrame) -> DataFrame:
+    """Interval starts with their end, the airport's next start."""
+    intervals = validity_intervals(starts, ["airport_dk"], "date_start", "date_start", "date_end")
     return intervals.select(*schemas.WEATHER_HISTORY_COLUMNS)
 
 
+def classify_intervals(observations: DataFrame, dim: DataFrame) -> DataFrame:
+    """Staged observations to classified validity intervals per airport."""
+    return close_intervals(classify_observations(observations, dim))
+
+
 def load_weather_history(spark: SparkSession, wh: Warehouse, dim: DataFrame,
                          move_cursor: bool = True) -> LoadResult:
-    """Rebuild the intervals of every airport whose station got new or corrected
-    observations since the cursor; other airports' partitions stay."""
+    """Bring observations that are new or corrected since the cursor into the intervals."""
     staged = wh.read(spark, *STAGED_WEATHER, schemas.STAGED_WEATHER)
     batch = cursors.pending_batch(staged, read_log(spark, wh), schemas.WEATHER_DDS)
     if batch.empty:
         return LoadResult(batch.consumer, batch, False)
-    stations = cursors.batch_rows(staged, batch).select("icao").distinct()
-    observations = staged.join(stations, "icao", "left_semi")
-    overwrite_partitions(spark, classify_intervals(observations, dim), wh.path(*HISTORY),
-                         ["airport_dk"], wh.scratch("history"))
+    revise_weather_history(spark, wh, classify_observations(cursors.batch_rows(staged, batch), dim))
     if move_cursor:
         advance_cursor(spark, wh, batch)
     return LoadResult(batch.consumer, batch, True)
 
 
+def revise_weather_history(spark: SparkSession, wh: Warehouse, changed: DataFrame) -> None:
+    """Bring new and corrected observations, as ``classify_observations`` gives them, into
+    the stored intervals.
+
+    An observation splits the interval that holds its time, so besides the months in which
+    observations changed only the month with intervals before each is rewritten, where the
+    last one may end earlier.  The month after it tells where its own last one ends.  The
+    driver sees one value per touched airport and month, never observations."""
+    changed = changed.select(*INTERVAL_STARTS, time_bucket(F.col("date_start")).cast("int").alias("month"))
+    stored = wh.read(spark, *HISTORY, schemas.WEATHER_HISTORY_STORED)
+    touched = months_by_airport(changed)
+    known = months_by_airport(stored.where(F.col("airport_dk").isin(list(touched)))) if touched else {}
+    rewritten, read = set(), set()
+    for airport, months in touched.items():
+        every = sorted(months | known.get(airport, set()))
+        for at, month in enumerate(every):
+            if month in months:
+                rewritten |= {(airport, m) for m in every[max(at - 1, 0):at + 1]}
+                read |= set(every[max(at - 1, 0):at + 2])
+    if not rewritten:
+        return
+    current = stored.where(F.col("airport_dk").isin(list(touched)) & F.col("month").isin(sorted(read)))
+    starts = upsert(current.select(*INTERVAL_STARTS), changed, schemas.WEATHER_HISTORY_KEY)
+    parts = spark.createDataFrame(sorted(rewritten), "airport_dk bigint, month int")
+    revised = close_intervals(starts).withColumn("month", time_bucket(F.col("date_start")).cast("int"))
+    overwrite_partitions(spark, revised.join(F.broadcast(parts), ["airport_dk", "month"], "left_semi"),
+                         wh.path(*HISTORY), ["airport_dk", "month"], wh.scratch("history"))
+
+
+def months_by_airport(rows: DataFrame) -> dict[int, set[int]]:
+    """The months in which each airport has rows."""
+    found: dict[int, set[int]] = {}
+    for airport, month in rows.select("airport_dk", "month").distinct().collect():
+        found.setdefault(airport, set()).add(month)
+    return found
+
+
 def fact_rows(staged: DataFrame, dim: DataFrame) -> DataFrame:
     """Staged flights to detail rows: airport keys for both codes, scheduled and
     actual departure timestamps; flights with codes over five characters, or that
@@ -390,7 +435,7 @@ def read_facts(spark: SparkSession, wh: Warehouse) -> DataFrame:
 
 
 def read_history(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    return wh.read(spark, *HISTORY, schemas.WEATHER_HISTORY).select(
+    return wh.read(spark, *HISTORY, schemas.WEATHER_HISTORY_STORED).select(
         *schemas.WEATHER_HISTORY_COLUMNS)
 
 

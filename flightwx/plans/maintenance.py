@@ -2,20 +2,24 @@
 
 * ``reset_and_reload``: clear every layer together with its cursor rows, then
   rebuild staging, detail and mart from the raw feeds, in that order.
-* ``incremental_weather_history``: load the weather in several runs, each
-  covering the next deliveries; every run rewrites only the airports it
-  touches, and the final table equals a full rebuild.
+* ``incremental_weather_history``: apply weather deliveries one by one.  Each rewrites
+  only the months it touches at its airports, and the table equals a full rebuild after
+  every one.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightwx import schemas
-from flightwx.operators.tables import Warehouse
+from flightwx.operators import cursors
+from flightwx.operators.deliveries import delivery_writes
+from flightwx.operators.tables import Warehouse, append, discard
+from flightwx.operators.validate import typed_weather
 from flightwx.plans import loads
 from flightwx.plans.runs import (
     DEFAULT_AUTHOR, Inputs, busiest_origin, fresh_warehouse, latest_stamp,
@@ -25,7 +29,7 @@ LAYERS = [
     (loads.STAGED_FLIGHTS, [schemas.FLIGHTS_STAGING], schemas.STAGED_FLIGHTS_STORED),
     (loads.STAGED_WEATHER, [schemas.WEATHER_STAGING], schemas.STAGED_WEATHER),
     (loads.FACTS, [schemas.FLIGHTS_DDS], schemas.FLIGHT_FACTS_STORED),
-    (loads.HISTORY, [schemas.WEATHER_DDS], schemas.WEATHER_HISTORY),
+    (loads.HISTORY, [schemas.WEATHER_DDS], schemas.WEATHER_HISTORY_STORED),
 ]
 
 
@@ -61,27 +65,31 @@ def run_reset_and_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
     return load_everything(spark, wh, inp, home, DEFAULT_AUTHOR, stamp)
 
 
-def delivery_bounds(raw: DataFrame, runs: int) -> list[_dt.datetime]:
-    """Upper delivery stamps that split the deliveries into ``runs`` runs."""
-    stamps = [r[0] for r in raw.select("loaded_ts").distinct().orderBy("loaded_ts").collect()]
-    if not stamps:
-        return []
-    step = max(1, -(-len(stamps) // runs))
-    bounds = [stamps[min(i + step, len(stamps)) - 1] for i in range(0, len(stamps), step)]
-    return bounds
-
-
 def incremental_weather_history(spark: SparkSession, wh: Warehouse, raw: DataFrame,
-                                dim: DataFrame, runs: int = 4) -> DataFrame:
-    """Load staging and intervals in ``runs`` successive runs of deliveries."""
-    for upto in delivery_bounds(raw, runs):
-        loads.load_staged_weather(spark, wh, raw, upto=upto)
-        loads.load_weather_history(spark, wh, dim)
-    return loads.read_history(spark, wh)
+                                dim: DataFrame) -> Iterator[_dt.datetime]:
+    """Apply the deliveries of ``raw`` one after another; gives each one's stamp once the
+    stored intervals hold it.
+
+    All deliveries are parsed, freed of repeats and conflicts and classified in one pass;
+    each then costs the months it touches."""
+    typed = loads.staged_weather_rows(typed_weather(raw))
+    writes = delivery_writes(typed, [*schemas.WEATHER_KEY, "loaded_ts"], schemas.STAGED_WEATHER_COLUMNS)
+    path = wh.scratch("deliveries")
+    (loads.classify_observations(writes, dim).select(*loads.INTERVAL_STARTS, "loaded_ts")
+     .withColumn("delivery", F.date_format("loaded_ts", "yyyyMMdd-HHmmss-SSSSSS"))
+     .hint("rebalance", "delivery").write.partitionBy("delivery").parquet(path))
+    deliveries = spark.read.parquet(path)
+    for delivery, stamp in sorted(map(tuple, deliveries.select("delivery", "loaded_ts").distinct().collect())):
+        loads.revise_weather_history(spark, wh, deliveries.where(F.col("delivery") == delivery))
+        append(cursors.cursor_row(spark, schemas.WEATHER_DDS, stamp), wh.path(*loads.LOG), ["consumer"])
+        yield stamp
+    discard(spark, path)
 
 
 def run_incremental_weather_history(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The interval table maintained over several runs of deliveries."""
+    """The interval table after every weather delivery was applied in turn."""
     inp = Inputs(spark, sf_dir)
-    return incremental_weather_history(spark, fresh_warehouse(spark, "incremental_history"),
-                                       inp.weather(), inp.airports())
+    wh = fresh_warehouse(spark, "incremental_history")
+    for _ in incremental_weather_history(spark, wh, inp.weather(), inp.airports()):
+        pass
+    return loads.read_history(spark, wh)

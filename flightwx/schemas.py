@@ -186,6 +186,9 @@ WEATHER_HISTORY = _struct(
     "airport_dk bigint, weather_type_dk string, cold smallint, rain smallint, snow smallint, "
     "thunderstorm smallint, drizzle smallint, fog_mist smallint, t int, max_gws int, "
     "w_speed int, date_start timestamp_ntz, date_end timestamp_ntz")
+# The intervals are partitioned by airport and month since 1970.
+WEATHER_HISTORY_STORED = T.StructType(list(WEATHER_HISTORY.fields)
+                                      + [T.StructField("month", T.IntegerType())])
 
 FLIGHT_FACTS = _struct(
     "year int, quarter int, month int, flight_scheduled_date date, flight_actual_date date, "
