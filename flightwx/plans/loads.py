@@ -374,7 +374,7 @@ def dropped_flights(staged: DataFrame, dim: DataFrame) -> DataFrame:
 
 
 def read_dropped_flights(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    return spark.read.parquet(wh.path(*DROPPED_FLIGHTS))
+    return wh.read(spark, *DROPPED_FLIGHTS, schemas.DROPPED_FLIGHTS)
 
 
 def unique_by_key(df: DataFrame, key: list[str]) -> DataFrame:

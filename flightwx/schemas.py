@@ -218,3 +218,8 @@ FLIGHT_FACTS_STORED = T.StructType(list(FLIGHT_FACTS.fields)
 # The stored staged-flight table also carries its key-hash sub-partition.
 STAGED_FLIGHTS_STORED = T.StructType(list(STAGED_FLIGHTS.fields)
                                      + [T.StructField("key_bucket", T.IntegerType())])
+
+# Staged flights that the detail layer leaves out, with the reason.
+DROPPED_FLIGHTS = _struct(
+    "flight_date date, flight_number string, origin string, dest string, crs_dep_time int, reason string, "
+    "flight_dep_scheduled_ts timestamp_ntz, reporting_airline string, tail_number string, loaded_ts timestamp_ntz")

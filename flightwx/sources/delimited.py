@@ -20,10 +20,11 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightwx import schemas
+from flightwx.operators.dimensions import checked_broadcast
 
 # File-name prefixes of the three kinds of delivered files.
 FLIGHT_FILE_PREFIX = "ontime_sample_"
@@ -177,13 +178,18 @@ def read_lookup_csv(lines: DataFrame) -> DataFrame:
     return good_lines(parse_lookup_lines(lines), LOOKUP_CSV_COLUMNS)
 
 
-def file_lines(text_files: DataFrame) -> DataFrame:
-    """Whole delivered files (``source_file``, ``content``) to numbered lines.
-
-    Line numbers count from 1; a trailing line break does not start a new line,
-    and a carriage return before a line break is dropped.
-    """
-    body = F.regexp_replace("content", r"\r?\n$", "")
-    parts = F.split(body, r"\r?\n", -1)
-    return text_files.select("source_file", F.posexplode(parts).alias("pos", "line")).select(
-        "source_file", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+def number_lines(text: DataFrame) -> DataFrame:
+    """Lines of text files as Spark reads them (``source_file``, ``block_start``, ``line``)
+    to (source_file, line_no, line), counted from 1 in each file.
+
+    Spark reads a large file in blocks, each by one task and in order.  Only the number of
+    lines per block is added up, so the lines themselves stay where they are.  A carriage
+    return before the line break is dropped."""
+    rows = text.withColumn("_row", F.monotonically_increasing_id())
+    blocks = rows.groupBy("source_file", "block_start").agg(
+        F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    ahead = Window.partitionBy("source_file").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_ahead", F.coalesce(F.sum("_lines").over(ahead), F.lit(0))).drop("_lines")
+    return rows.join(checked_broadcast(blocks), ["source_file", "block_start"]).select(
+        "source_file", (F.col("_ahead") + F.col("_row") - F.col("_first") + 1).cast("int").alias("line_no"),
+        F.regexp_replace("line", r"\r$", "").alias("line"))

@@ -1,9 +1,8 @@
 """Delivered CSV files read straight from a folder or glob.
 
-Each file is read whole (``wholetext``), split into numbered lines and parsed
-with the delivered-CSV rules of ``delimited``, so quoting, field counts, NULL
-versus empty text and the quarantine reasons are the same as for lines that
-arrive as a table.  Spark reads the files in parallel, one task per file.
+Lines are numbered and parsed with the delivered-CSV rules of ``delimited``, so quoting,
+field counts, NULL versus empty text and the quarantine reasons are the same as for lines
+that arrive as a table.  Spark reads the files in parallel, large ones in several tasks.
 """
 
 from __future__ import annotations
@@ -17,10 +16,15 @@ from flightwx.sources import delimited
 def delivered_lines(spark: SparkSession, path: str) -> DataFrame:
     """(source_file, line_no, line) of every file under ``path``; ``source_file`` is
     the file's name without its folder."""
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_name").alias("source_file"),
-        F.col("value").alias("content"))
-    return delimited.file_lines(files)
+    return delimited.number_lines(text_lines(spark.read.text(path, lineSep="\n")))
+
+
+def text_lines(text: DataFrame) -> DataFrame:
+    """Rows of Spark's text source, read with line breaks as separators, with the file and
+    block that each comes from."""
+    return text.select(F.col("_metadata.file_name").alias("source_file"),
+                       F.col("_metadata.file_block_start").alias("block_start"),
+                       F.col("value").alias("line"))
 
 
 def read_flight_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:

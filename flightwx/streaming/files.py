@@ -1,6 +1,6 @@
 """Pick up delivered CSV files from a landing folder, each exactly once.
 
-A file stream of whole text files (``wholetext``) reads every new file once.
+A stream of text files reads every new file once, large ones in several tasks.
 The names of ingested files are kept beside the output, so a file written again under
 a known name is skipped whatever the stream's checkpoint remembers.  Each file is
 split into numbered lines and parsed with the delivered-CSV rules; good lines
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flightwx.sources import delimited
+from flightwx.sources.files import text_lines
 from flightwx.sources.tables import read_or_empty
 from flightwx.streaming.staging import MAX_FILE_AGE, run_stream
 
@@ -26,24 +27,22 @@ FILE_NAMES = T.StructType([T.StructField("source_file", T.StringType()),
 def ingest_flight_files(spark: SparkSession, landing: str, out: str, checkpoint: str,
                         max_files_per_trigger: int = 1) -> None:
     """Parse every new flight file of ``landing`` into ``out``."""
-    files = (spark.readStream.format("text").option("wholetext", "true")
+    files = (spark.readStream.format("text").option("lineSep", "\n")
              .option("maxFilesPerTrigger", max_files_per_trigger)
-             .option("maxFileAge", MAX_FILE_AGE).load(landing)
-             .select(F.col("_metadata.file_name").alias("source_file"),
-                     F.col("value").alias("content")))
+             .option("maxFileAge", MAX_FILE_AGE).load(landing))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         names = f"{out}/files"
         known = read_or_empty(spark, names, FILE_NAMES).where(F.col("batch_id") != batch_id)
-        fresh = batch.join(known, "source_file", "left_anti")
-        parsed = delimited.parse_flight_lines(delimited.file_lines(fresh))
+        parsed = delimited.parse_flight_lines(delimited.number_lines(batch)).join(
+            known, "source_file", "left_anti")
         delimited.good_lines(parsed, delimited.FLIGHT_CSV_COLUMNS).write.mode("overwrite") \
             .parquet(f"{out}/rows/batch_id={batch_id}")
         delimited.rejected_lines(parsed).write.mode("overwrite") \
             .parquet(f"{out}/quarantine/batch_id={batch_id}")
-        fresh.select("source_file").write.mode("overwrite").parquet(f"{names}/batch_id={batch_id}")
+        batch.select("source_file").distinct().write.mode("overwrite").parquet(f"{names}/batch_id={batch_id}")
 
-    run_stream(files, handle, checkpoint)
+    run_stream(text_lines(files), handle, checkpoint)
 
 
 def read_ingested(spark: SparkSession, out: str) -> DataFrame:

@@ -36,6 +36,22 @@ def test_flight_files_from_a_folder(spark):
         (4, "field_count"), (5, "bad_number")}
 
 
+def test_large_files_are_numbered_across_splits(spark, tmp_path):
+    """Made-up files, one large enough for many blocks, with empty lines and carriage returns."""
+    texts = {"ontime_sample_big.csv": [f"line {i}" if i % 7 else "" for i in range(30_000)],
+             "ontime_sample_one.csv": ["only"], "ontime_sample_none.csv": []}
+    for name, lines in texts.items():
+        (tmp_path / name).write_text("".join(line + "\r\n" for line in lines), newline="")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        numbered = files.delivered_lines(spark, str(tmp_path))
+        assert numbered.rdd.getNumPartitions() > 5
+        found = sorted(map(tuple, numbered.collect()))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert found == sorted((name, i, line) for name, lines in texts.items() for i, line in enumerate(lines, 1))
+
+
 def test_lookup_files_from_a_folder(spark):
     folder = tempfile.mkdtemp(prefix="landing-")
     with open(os.path.join(folder, "cancel_reasons_x.csv"), "w", encoding="utf-8") as f:
