@@ -50,6 +50,22 @@ def next_time(df: DataFrame, by: list[str], ts: str, out: str = "next_ts",
             .drop(bucket, "_in_bucket", "_next_first"))
 
 
+def previous_row(df: DataFrame, by: list[str], order: list[str], columns: list[str], out: str,
+                 unit: str = "MONTH") -> DataFrame:
+    """Add ``out``, a struct of ``order`` and ``columns`` of the row just before in its ``by``
+    group, or NULL for the first.  ``order`` starts with a timestamp and is unique in a group.
+
+    As for ``next_time``, a group is cut into time buckets, and the first row of a bucket
+    takes the last one of the bucket with rows before it."""
+    value = F.struct(*order, *columns)
+    bucketed = df.withColumn("_bucket", time_bucket(F.col(order[0]), unit))
+    lasts = (bucketed.groupBy(*by, "_bucket").agg(F.max(value).alias("_last"))
+             .withColumn("_before", F.lag("_last").over(Window.partitionBy(*by).orderBy("_bucket"))).drop("_last"))
+    inside = F.lag(value).over(Window.partitionBy(*by, "_bucket").orderBy(*order))
+    return (bucketed.withColumn("_inside", inside).join(lasts, [*by, "_bucket"], "left")
+            .withColumn(out, F.coalesce("_inside", "_before")).drop("_bucket", "_inside", "_before"))
+
+
 def validity_intervals(df: DataFrame, by: list[str], ts: str, start: str = "valid_from",
                        end: str = "valid_to", unit: str = "MONTH") -> DataFrame:
     """Half-open intervals ``[start, end)`` from each row's time to the next row's

@@ -40,10 +40,13 @@ def weather_history(raw_weather: DataFrame, dim: DataFrame) -> DataFrame:
     return loads.classify_intervals(staged_weather(raw_weather), dim)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a folder of this run and read back, for plans that read it often."""
+    return materialize(df.sparkSession, df, new_run_folder(df.sparkSession, name))
+
+
 def stored_weather_history(raw_weather: DataFrame, dim: DataFrame) -> DataFrame:
-    """``weather_history`` written to a folder of this run and read back."""
-    spark = raw_weather.sparkSession
-    return materialize(spark, weather_history(raw_weather, dim), new_run_folder(spark, "weather_history"))
+    return stored(weather_history(raw_weather, dim), "weather_history")
 
 
 def flight_facts(raw_flights: DataFrame, dim: DataFrame, home: str | None = None) -> DataFrame:
