@@ -4,6 +4,7 @@
 * ``nearest_station_weather``: weather for airports without a station of their own.
 * ``destination_weather``: the weather where and when a flight is due.
 * ``storm_impact``: what each storm cost its airport beyond a normal day.
+* ``departure_features``: what was known at an airport some hours before each departure.
 
 Every job stores the departures or facts it starts from once, then joins small tables to
 them or cuts them into time buckets, so no task holds a whole airport, route or aircraft.
@@ -11,13 +12,13 @@ them or cuts them into time buckets, so no task holds a whole airport, route or
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightwx.functions import add_minutes
 from flightwx.operators.asof import asof_join
 from flightwx.operators.dimensions import checked_broadcast
-from flightwx.operators.intervals import previous_row, validity_intervals
+from flightwx.operators.intervals import previous_row, time_bucket, validity_intervals
 from flightwx.operators.nearest import has_place, nearest_sites
 from flightwx.plans import frames
 from flightwx.plans.runs import DEFAULT_AUTHOR, Inputs, latest_stamp
@@ -27,6 +28,8 @@ WEATHER = ["weather_type_dk", "t", "max_gws", "w_speed"]
 PRECIPITATION = ["rain", "snow", "thunderstorm", "drizzle"]
 STORM_BREAK_HOURS = 3
 LONGEST_AIR_TIME = 1440
+CUTOFF_HOURS = 2
+FEATURE_HOURS = 6
 
 
 def stored_mart(inp: Inputs) -> DataFrame:
@@ -154,3 +157,57 @@ def run_storm_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
     inp = Inputs(spark, sf_dir)
     dim = inp.airports()
     return storm_impact(frames.flight_facts(inp.flights(), dim), frames.stored_weather_history(inp.weather(), dim))
+
+
+def departure_features(mart: DataFrame, facts: DataFrame, history: DataFrame, cutoff_hours: int = CUTOFF_HOURS,
+                       hours: int = FEATURE_HOURS) -> DataFrame:
+    """Every departure with the weather reports and the departures of its airport in the
+    ``hours`` up to its cutoff, ``cutoff_hours`` before it is due.
+
+    Reports, departures and cutoffs share one time order, and a window that ends at each
+    cutoff sums up what lies in it; nothing later can enter.  Airports are cut into days, and
+    what happened in the last ``hours`` of a day is given to the next day too."""
+    span = F.make_dt_interval(hours=F.lit(hours))
+    wet = (F.greatest(*PRECIPITATION) == 1).cast("int")
+    reports = history.select(
+        "airport_dk", F.col("date_start").alias("at"), F.lit(1).alias("obs"), wet.alias("wet"), "max_gws",
+        F.struct(F.col("date_start").alias("at"), "t", "w_speed").alias("reading"))
+    flown = facts.select(
+        F.col("airport_origin_dk").alias("airport_dk"),
+        F.when(F.col("cancelled") == 1, F.col("flight_dep_scheduled_ts"))
+        .when(F.col("cancelled") == 0, F.col("flight_dep_actual_ts")).alias("at"),
+        (F.col("cancelled") == 0).cast("int").alias("departed"), F.col("cancelled").alias("gone"),
+        F.when(F.col("cancelled") == 0, F.col("dep_delay_minutes")).alias("delay")).where("at is not null")
+    day = F.expr("INTERVAL 1 DAY")
+    events = reports.unionByName(flown, allowMissingColumns=True)
+    bucket = time_bucket(F.col("at"), "DAY")
+    events = events.withColumn("day", F.explode(
+        F.when(F.col("at") + span >= F.date_trunc("DAY", "at").cast("timestamp_ntz") + day, F.array(bucket, bucket + 1))
+        .otherwise(F.array(bucket))))
+    cutoff = F.col("flight_dep_scheduled_ts") - F.make_dt_interval(hours=F.lit(cutoff_hours))
+    points = mart.select(*KEY, "dep_delay_minutes", "cancelled", F.col("airport_origin_dk").alias("airport_dk"),
+                         cutoff.alias("at"), time_bucket(cutoff, "DAY").alias("day"), F.lit(True).alias("point"))
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("at"))
+    before = (Window.partitionBy("airport_dk", "day").orderBy("micros")
+              .rangeBetween(-hours * 3_600_000_000 + 1, Window.currentRow))
+    rows = points.unionByName(events, allowMissingColumns=True).withColumn("micros", micros)
+    features = {"n_obs": F.sum("obs"), "n_wet_obs": F.sum("wet"), "max_gust": F.max("max_gws"),
+                "last": F.max("reading"), "n_departed": F.sum("departed"), "avg_delay": F.avg("delay"),
+                "n_cancelled": F.sum("gone")}
+    found = rows.withColumns({name: value.over(before) for name, value in features.items()}).where("point")
+
+    def count(name: str) -> F.Column:
+        return F.coalesce(name, F.lit(0)).cast("long").alias(name)
+
+    return found.select(*KEY, F.col("at").alias("cutoff_ts"), count("n_obs"), count("n_wet_obs"), "max_gust",
+                        F.col("last.t").alias("last_t"), F.col("last.w_speed").alias("last_w_speed"),
+                        count("n_departed"), "avg_delay", count("n_cancelled"), "dep_delay_minutes", "cancelled")
+
+
+def run_departure_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The table that delay models train and score on."""
+    inp = Inputs(spark, sf_dir)
+    dim = inp.airports()
+    facts = frames.stored(frames.flight_facts(inp.flights(), dim), "facts")
+    return departure_features(facts.where("tail_number is not null"), facts,
+                              frames.stored_weather_history(inp.weather(), dim))

@@ -90,3 +90,29 @@ SELECT s.airport_dk, s.storm_start, s.storm_end, s.snow, s.thunderstorm, s.max_g
 FROM storms s LEFT JOIN flights f ON f.airport_origin_dk = s.airport_dk AND f.storm_start = s.storm_start
 LEFT JOIN normal n ON n.airport_origin_dk = f.airport_origin_dk AND n.h = f.h
 GROUP BY s.airport_dk, s.storm_start, s.storm_end, s.snow, s.thunderstorm, s.max_gws"""
+
+
+DEPARTURE_FEATURES_SQL = _with(*NETWORK_FACTS, *HISTORY) + """,
+departures AS (
+  SELECT *, flight_dep_scheduled_ts - INTERVAL 2 HOUR AS cutoff_ts, row_number() OVER () AS id
+  FROM flight_facts WHERE tail_number IS NOT NULL
+),
+reports AS (
+  SELECT id, count(*) AS n_obs, count_if(greatest(rain, snow, thunderstorm, drizzle) = 1) AS n_wet_obs,
+    max(max_gws) AS max_gust, arg_max({'t': t, 'w': w_speed}, date_start) AS last
+  FROM departures JOIN weather_history ON airport_dk = airport_origin_dk
+    AND date_start > cutoff_ts - INTERVAL 6 HOUR AND date_start <= cutoff_ts
+  GROUP BY id
+),
+flown AS (
+  SELECT id, count_if(f.cancelled = 0) AS n_departed, count_if(f.cancelled = 1) AS n_cancelled,
+    avg(CASE WHEN f.cancelled = 0 THEN f.dep_delay_minutes END) AS avg_delay
+  FROM departures d JOIN flight_facts f ON f.airport_origin_dk = d.airport_origin_dk
+    AND CASE f.cancelled WHEN 0 THEN f.flight_dep_actual_ts ELSE f.flight_dep_scheduled_ts END
+      BETWEEN cutoff_ts - INTERVAL 6 HOUR + INTERVAL 1 MICROSECOND AND cutoff_ts
+  GROUP BY id
+)
+SELECT flight_dep_scheduled_ts, flight_number_reporting_airline, airport_origin_dk, airport_dest_dk, cutoff_ts,
+  coalesce(n_obs, 0), coalesce(n_wet_obs, 0), max_gust, last.t, last.w, coalesce(n_departed, 0), avg_delay,
+  coalesce(n_cancelled, 0), dep_delay_minutes, cancelled
+FROM departures LEFT JOIN reports USING (id) LEFT JOIN flown USING (id)"""

@@ -15,7 +15,7 @@ from tests.compare import assert_same_rows
 
 
 @pytest.mark.parametrize("name", ["late_aircraft_delay", "nearest_station_weather", "destination_weather",
-                                  "storm_impact"])
+                                  "storm_impact", "departure_features"])
 def test_job_matches_reference_sql(spark, small_dir, name):
     job, sql = getattr(enrichment, f"run_{name}"), getattr(enrichment_sql, f"{name.upper()}_SQL")
     assert_same_rows(job(spark, small_dir), small_dir, sql)
