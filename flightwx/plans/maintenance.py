@@ -5,6 +5,8 @@
 * ``incremental_weather_history``: apply weather deliveries one by one.  Each rewrites
   only the months it touches at its airports, and the table equals a full rebuild after
   every one.
+* ``recover_airports``: bring in what the detail layer dropped because its airport was
+  missing from the airport dimension, once it is added.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from flightwx import schemas
 from flightwx.operators import cursors
 from flightwx.operators.deliveries import delivery_writes
-from flightwx.operators.tables import Warehouse, append, discard
+from flightwx.operators.tables import Warehouse, append, discard, materialize
 from flightwx.operators.validate import typed_weather
 from flightwx.plans import loads
 from flightwx.plans.runs import (
@@ -93,3 +95,34 @@ def run_incremental_weather_history(spark: SparkSession, sf_dir: str) -> DataFra
     for _ in incremental_weather_history(spark, wh, inp.weather(), inp.airports()):
         pass
     return loads.read_history(spark, wh)
+
+
+def recover_airports(spark: SparkSession, wh: Warehouse, dim: DataFrame, codes: list[str], author: str,
+                     run_ts: _dt.datetime) -> DataFrame:
+    """Load the staged flights and weather of airports (by IATA code) that ``dim`` lacked when
+    they were loaded, and return the mart rows that this adds.
+
+    The cursors passed these rows long ago, so they are picked by airport, not by stamp.
+    Rows already in a table stay untouched and aren't added again, so a run that stops half
+    way is simply repeated, and a second run adds nothing."""
+    weather = wh.read(spark, *loads.STAGED_WEATHER, schemas.STAGED_WEATHER)
+    added_airports = dim.where(F.col("iata_code").isin(codes))
+    loads.revise_weather_history(spark, wh, loads.classify_observations(weather, added_airports))
+
+    staged = wh.read(spark, *loads.STAGED_FLIGHTS, schemas.STAGED_FLIGHTS_STORED)
+    recovered = loads.fact_rows(staged.where(F.col("origin").isin(codes) | F.col("dest").isin(codes)), dim)
+    missing = recovered.join(loads.read_facts(spark, wh), schemas.FLIGHT_FACT_KEY, "left_anti")
+    missing = materialize(spark, missing.withColumn("flight_date", F.col("flight_scheduled_date")), wh.scratch("recovered"))
+    append(missing, wh.path(*loads.FACTS), ["flight_date"])
+    days = [r[0] for r in missing.select("flight_date").distinct().collect()]
+    nearby = sorted({d + k * _dt.timedelta(days=1) for d in days for k in (-1, 0, 1)})
+    dropped = loads.dropped_flights(staged.where(F.col("flight_date").isin(nearby)), dim)
+    loads.report_dropped_flights(spark, wh, dropped.where(F.col("flight_date").isin(days)), days)
+
+    facts = loads.read_facts(spark, wh).where(F.col("origin_code").isin(codes) | F.col("dest_code").isin(codes))
+    rows = loads.departure_rows(facts, loads.read_history(spark, wh), author, run_ts)
+    key = ["flight_dep_scheduled_ts", "flight_number_reporting_airline", "airport_origin_dk", "airport_dest_dk"]
+    slice_ = loads.read_mart(spark, wh).where(F.col("author") == F.lit(author))
+    added = materialize(spark, rows.join(slice_, key, "left_anti").select(*schemas.MART_COLUMNS), wh.scratch("added"))
+    append(added, wh.path(*loads.MART), ["author"])
+    return added
