@@ -93,11 +93,17 @@ def append_rows(df: DataFrame, path: str, target: T.StructType,
 
 
 def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str,
-                         partition_by: list[str], scratch: str) -> None:
-    """Replace the partitions of ``path`` that ``df`` has rows for with those rows."""
+                         partition_by: list[str], scratch: str, touched: list[tuple] | None = None) -> None:
+    """Replace the partitions of ``path`` that ``df`` has rows for with those rows, and empty
+    those of the ``touched`` ones (values in the order of ``partition_by``) that it has none for."""
     staged = materialize(spark, df, scratch)
     (staged.hint("rebalance", *partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
+    if touched:
+        filled = {tuple(r) for r in staged.select(*partition_by).distinct().collect()}
+        for values in sorted({tuple(t) for t in touched} - filled):
+            folder = "/".join(f"{name}={value}" for name, value in zip(partition_by, values, strict=True))
+            staged.drop(*partition_by).limit(0).write.mode("overwrite").parquet(f"{path}/{folder}")
     discard(spark, scratch)
 
 

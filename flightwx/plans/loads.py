@@ -51,6 +51,7 @@ from flightwx.sources.tables import read_or_empty
 
 LOG = ("control", "load_log")
 LAYOUT = ("control", "layout")
+WITHDRAWN = ("control", "withdrawn_loads")
 STAGED_FLIGHTS = ("staging", "flights")
 STAGED_WEATHER = ("staging", "weather")
 HISTORY = ("detail", "airport_weather")
@@ -111,6 +112,14 @@ def reset_layer(spark: SparkSession, wh: Warehouse, table: tuple[str, str],
 
 # ---------------------------------------------------------------- staging
 
+def without_withdrawn(spark: SparkSession, wh: Warehouse, raw: DataFrame) -> DataFrame:
+    """Raw rows but for those of withdrawn loads (a file as loaded at one time)."""
+    withdrawn = wh.read(spark, *WITHDRAWN, schemas.WITHDRAWN_LOADS)
+    if withdrawn.isEmpty():
+        return raw
+    return raw.join(withdrawn, ["source_file", "loaded_ts"], "left_anti")
+
+
 def load_staged_flights(spark: SparkSession, wh: Warehouse, raw: DataFrame,
                         home: str | None = None, upto: _dt.datetime | None = None,
                         move_cursor: bool = True) -> LoadResult:
@@ -119,6 +128,7 @@ def load_staged_flights(spark: SparkSession, wh: Warehouse, raw: DataFrame,
     Invalid rows of the batch go to the flight quarantine, keys delivered with
     conflicting payloads to the conflict report, and the delivery writes are
     upserted into the date partitions they touch."""
+    raw = without_withdrawn(spark, wh, raw)
     batch = cursors.pending_batch(raw, read_log(spark, wh), schemas.FLIGHTS_STAGING, upto)
     if batch.empty:
         return LoadResult(batch.consumer, batch, False)
@@ -189,6 +199,7 @@ def load_staged_weather(spark: SparkSession, wh: Warehouse, raw: DataFrame,
                         upto: _dt.datetime | None = None, move_cursor: bool = True
                         ) -> LoadResult:
     """Stage the unprocessed raw weather rows of every station."""
+    raw = without_withdrawn(spark, wh, raw)
     batch = cursors.pending_batch(raw, read_log(spark, wh), schemas.WEATHER_STAGING, upto)
     if batch.empty:
         return LoadResult(batch.consumer, batch, False)
@@ -289,17 +300,23 @@ def load_weather_history(spark: SparkSession, wh: Warehouse, dim: DataFrame,
     return LoadResult(batch.consumer, batch, True)
 
 
-def revise_weather_history(spark: SparkSession, wh: Warehouse, changed: DataFrame) -> None:
+def revise_weather_history(spark: SparkSession, wh: Warehouse, changed: DataFrame,
+                           gone: DataFrame | None = None) -> None:
     """Bring new and corrected observations, as ``classify_observations`` gives them, into
-    the stored intervals.
+    the stored intervals, from which those that start at ``gone`` (airport_dk, date_start)
+    are taken first.
 
     An observation splits the interval that holds its time, so besides the months in which
     observations changed only the month with intervals before each is rewritten, where the
     last one may end earlier.  The month after it tells where its own last one ends.  The
     driver sees one value per touched airport and month, never observations."""
-    changed = changed.select(*INTERVAL_STARTS, time_bucket(F.col("date_start")).cast("int").alias("month"))
+    month = time_bucket(F.col("date_start")).cast("int").alias("month")
+    changed = changed.select(*INTERVAL_STARTS, month)
     stored = wh.read(spark, *HISTORY, schemas.WEATHER_HISTORY_STORED)
-    touched = months_by_airport(changed)
+    revised_months = changed.select("airport_dk", "month")
+    if gone is not None:
+        revised_months = revised_months.union(gone.select("airport_dk", month))
+    touched = months_by_airport(revised_months)
     known = months_by_airport(stored.where(F.col("airport_dk").isin(list(touched)))) if touched else {}
     rewritten, read = set(), set()
     for airport, months in touched.items():
@@ -311,11 +328,14 @@ def revise_weather_history(spark: SparkSession, wh: Warehouse, changed: DataFram
     if not rewritten:
         return
     current = stored.where(F.col("airport_dk").isin(list(touched)) & F.col("month").isin(sorted(read)))
+    if gone is not None:
+        current = current.join(gone, schemas.WEATHER_HISTORY_KEY, "left_anti")
     starts = upsert(current.select(*INTERVAL_STARTS), changed, schemas.WEATHER_HISTORY_KEY)
     parts = spark.createDataFrame(sorted(rewritten), "airport_dk bigint, month int")
     revised = close_intervals(starts).withColumn("month", time_bucket(F.col("date_start")).cast("int"))
+    emptied = [(a, m) for a, m in rewritten if m in known.get(a, set())] if gone is not None else []
     overwrite_partitions(spark, revised.join(F.broadcast(parts), ["airport_dk", "month"], "left_semi"),
-                         wh.path(*HISTORY), ["airport_dk", "month"], wh.scratch("history"))
+                         wh.path(*HISTORY), ["airport_dk", "month"], wh.scratch("history"), emptied)
 
 
 def months_by_airport(rows: DataFrame) -> dict[int, set[int]]:
@@ -388,39 +408,38 @@ def unique_by_key(df: DataFrame, key: list[str]) -> DataFrame:
 
 def load_flight_facts(spark: SparkSession, wh: Warehouse, dim: DataFrame,
                       move_cursor: bool = True) -> LoadResult:
-    """Rebuild the detail flights of the dates the staged batch touches and their
-    neighbouring dates (a 24:00 departure shares its timestamp with the next
-    day's 00:00), upserting them by date partition."""
+    """Bring flights staged since the cursor into the detail flights."""
     staged = wh.read(spark, *STAGED_FLIGHTS, schemas.STAGED_FLIGHTS_STORED)
     batch = cursors.pending_batch(staged, read_log(spark, wh), schemas.FLIGHTS_DDS)
     if batch.empty:
         return LoadResult(batch.consumer, batch, False)
     dates = [r[0] for r in cursors.batch_rows(staged, batch).select("flight_date")
              .distinct().collect()]
-    one = _dt.timedelta(days=1)
-    rebuilt = sorted({d + k * one for d in dates for k in (-1, 0, 1)})
-    source = sorted({d + k * one for d in rebuilt for k in (-1, 0, 1)})
-    facts = fact_rows(staged.where(F.col("flight_date").isin(source)), dim)
-    facts = facts.where(F.col("flight_scheduled_date").isin(rebuilt))
-    scratch = wh.scratch("facts")
-    facts = materialize(spark, facts.withColumn("flight_date", F.col("flight_scheduled_date")), scratch)
-    overwrite_partitions(spark, facts, wh.path(*FACTS), ["flight_date"], wh.scratch("fact_parts"))
-    # A stored date left without rows (all its flights collide) is emptied too.
-    kept = {r[0] for r in facts.select("flight_date").distinct().collect()}
-    discard(spark, scratch)
-    stored = {r[0] for r in wh.read(spark, *FACTS, schemas.FLIGHT_FACTS_STORED)
-              .where(F.col("flight_date").isin(rebuilt)).select("flight_date").distinct()
-              .collect()}
-    for day in sorted(stored - kept):
-        empty = spark.createDataFrame([], schemas.FLIGHT_FACTS)
-        empty.write.mode("overwrite").parquet(f"{wh.path(*FACTS)}/flight_date={day.isoformat()}")
-    dropped = dropped_flights(staged.where(F.col("flight_date").isin(source)), dim)
-    report_dropped_flights(spark, wh, dropped.where(F.col("flight_date").isin(rebuilt)), rebuilt)
+    rebuilt = rebuild_flight_facts(spark, wh, dim, dates)
     if move_cursor:
         advance_cursor(spark, wh, batch)
     return LoadResult(batch.consumer, batch, True, {"dates": len(rebuilt)})
 
 
+def rebuild_flight_facts(spark: SparkSession, wh: Warehouse, dim: DataFrame,
+                         dates: list[_dt.date]) -> list[_dt.date]:
+    """Rebuild the detail flights of ``dates`` and their neighbouring dates (a 24:00
+    departure shares its timestamp with the next day's 00:00) from the staged flights;
+    returns the dates rebuilt."""
+    one = _dt.timedelta(days=1)
+    rebuilt = sorted({d + k * one for d in dates for k in (-1, 0, 1)})
+    source = sorted({d + k * one for d in rebuilt for k in (-1, 0, 1)})
+    staged = wh.read(spark, *STAGED_FLIGHTS, schemas.STAGED_FLIGHTS_STORED).where(F.col("flight_date").isin(source))
+    facts = fact_rows(staged, dim).where(F.col("flight_scheduled_date").isin(rebuilt))
+    # A stored date left without rows (all its flights collide or are gone) is emptied too.
+    stored = (wh.read(spark, *FACTS, schemas.FLIGHT_FACTS_STORED).where(F.col("flight_date").isin(rebuilt))
+              .select("flight_date").distinct().collect())
+    overwrite_partitions(spark, facts.withColumn("flight_date", F.col("flight_scheduled_date")), wh.path(*FACTS),
+                         ["flight_date"], wh.scratch("facts"), stored)
+    report_dropped_flights(spark, wh, dropped_flights(staged, dim).where(F.col("flight_date").isin(rebuilt)), rebuilt)
+    return rebuilt
+
+
 def report_dropped_flights(spark: SparkSession, wh: Warehouse, dropped: DataFrame,
                            days: list[_dt.date]) -> None:
     """Replace the report of dropped flights for ``days``; other days' rows stay."""

@@ -266,6 +266,24 @@ NETWORK_DEPARTURE_MART_SQL = (_with(CLASSIFIED_FLIGHTS_CTE, _staged_flights_cte(
                                     STAGED_WEATHER_CTE, WEATHER_HISTORY_CTE, RUN_STAMP_CTE)
                               + MART_SELECT)
 
+# The feeds without the file that has the most rows in each.
+REMAINING_FEEDS_CTE = """
+remaining_flights AS (
+  SELECT * FROM flight_feed WHERE source_file <> (
+    SELECT source_file FROM flight_feed GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)
+),
+remaining_weather AS (
+  SELECT * FROM weather_feed WHERE source_file <> (
+    SELECT source_file FROM weather_feed GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)
+)"""
+
+WITHDRAWN_FILES_MART_SQL = (
+    _with(REMAINING_FEEDS_CTE, CLASSIFIED_FLIGHTS_CTE.replace("FROM flight_feed", "FROM remaining_flights"),
+          _staged_flights_cte("typed_flights"), _facts_cte("staged_flights"),
+          CLASSIFIED_WEATHER_CTE.replace("FROM weather_feed", "FROM remaining_weather"),
+          STAGED_WEATHER_CTE, WEATHER_HISTORY_CTE, RUN_STAMP_CTE)
+    + MART_SELECT)
+
 REPLACED_AUTHOR_SLICE_SQL = (
     _with(CLASSIFIED_FLIGHTS_CTE, HOME_CTE, HOME_FLIGHTS_CTE, _staged_flights_cte("home_flights"),
           _facts_cte("staged_flights"), CLASSIFIED_WEATHER_CTE, STAGED_WEATHER_CTE,

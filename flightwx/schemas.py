@@ -199,6 +199,8 @@ FLIGHT_FACTS = _struct(
     "air_time double, distance double")
 
 KEY_BUCKETS = _struct("key_buckets int")
+# Loads taken back: a file as loaded at one time.
+WITHDRAWN_LOADS = _struct("source_file string, loaded_ts timestamp_ntz")
 
 FLIGHT_QUARANTINE = _struct(
     "source_file string, loaded_ts timestamp_ntz, line_no int, reason string")
