@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from flightwx.llm.components import connected_components
 from flightwx.llm.tables import Workspace, read_table
-from flightwx.llm.vectors import comparable, matrix, unit
+from flightwx.llm.vectors import by_length, matrix, unit, usable
 
 THRESHOLD = 0.98
 CELL_SIZE = 4096
@@ -33,30 +33,28 @@ SEED = 11
 def fit_cells(vectors: DataFrame, count: int) -> np.ndarray:
     """Unit centres of spherical k-means, fitted on at most about ``TRAINING_ROWS`` rows.  Each
     vector is assigned later, and comparisons are exact whatever the centres."""
-    cells = min(MOST_CELLS, -(-count // CELL_SIZE))
-    if cells < 2:
-        return np.zeros((0, 0))
     rows = vectors.sample(min(1.0, TRAINING_ROWS / count), SEED) if count > TRAINING_ROWS else vectors
-    model = KMeans(k=cells, distanceMeasure="cosine", initMode="random", maxIter=8, seed=SEED).fit(
-        rows.select(array_to_vector("embedding").alias("features")))
+    model = KMeans(k=min(MOST_CELLS, -(-count // CELL_SIZE)), distanceMeasure="cosine", initMode="random", maxIter=8,
+                   seed=SEED).fit(rows.select(array_to_vector("embedding").alias("features")))
     return unit(np.array(model.clusterCenters()))
 
 
-def assign_cells(nodes: DataFrame, centres: np.ndarray, size: int, threshold: float) -> DataFrame:
-    """Rows (node, label, copies, embedding, cell, home) for the home cell and every visited one.
+def assign_cells(nodes: DataFrame, centres: dict[int, np.ndarray], threshold: float) -> DataFrame:
+    """Rows (node, label, size, copies, embedding, cell, home) for the home cell and every
+    visited one, among the ``centres`` for the vector's length; without any there is one cell.
 
     A partner within ``threshold`` is at most ``reach`` away, in whatever direction, so
     every cell whose border is that near is visited."""
     reach = np.sqrt(max(2 - 2 * threshold, 0.0))
-    apart = np.linalg.norm(centres[:, None] - centres[None], axis=2) if len(centres) else centres
+    apart = {size: np.linalg.norm(c[:, None] - c[None], axis=2) for size, c in centres.items()}
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(centres):
-                near = unit(matrix(batch["embedding"], size)) @ centres.T
+        for size, batch in (part for whole in batches for part in by_length(whole)):
+            if size in centres:
+                near = unit(matrix(batch["embedding"], size)) @ centres[size].T
                 home = near.argmax(axis=1)
                 gap = near.max(axis=1, keepdims=True) - near
-                row, cell = np.nonzero(gap <= reach * apart[home] + 1e-9)
+                row, cell = np.nonzero(gap <= reach * apart[size][home] + 1e-9)
             else:
                 row = np.arange(batch.num_rows)
                 home = cell = np.zeros(batch.num_rows, dtype=np.int64)
@@ -64,8 +62,8 @@ def assign_cells(nodes: DataFrame, centres: np.ndarray, size: int, threshold: fl
             yield pa.record_batch([*rows.columns, pa.array(cell.astype(np.int32)), pa.array(home[row] == cell)],
                                   names=[*rows.schema.names, "cell", "home"])
 
-    return nodes.select("node", "label", "copies", "embedding").mapInArrow(
-        assign, "node long, label long, copies long, embedding array<float>, cell int, home boolean")
+    return nodes.select("node", "label", "size", "copies", "embedding").mapInArrow(
+        assign, "node long, label long, size int, copies long, embedding array<float>, cell int, home boolean")
 
 
 def compare_block(rows: pa.Table, size: int, threshold: float, first: int, second: int) -> pa.Table:
@@ -107,28 +105,30 @@ def near_vector_groups(work: Workspace, vectors: DataFrame, threshold: float = T
     Two vectors are linked if their labels are equal and not null and their cosine is at
     least ``threshold``.  Returns vec_id, n_links (other vectors linked directly),
     component_id (the group's smallest vec_id) and kept (whether the vector is that one).
-    Vectors that are null, zero or hold null or non-finite numbers, or of another length
-    than most, link with nothing.  Repeated rows are vectors of their own; an empty table
+    Vectors of different lengths don't link, and those that are null, zero or hold null or
+    non-finite numbers link with nothing.  Repeated rows are vectors of their own; an empty table
     gives no rows.
     """
     rows = work.store(vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<float>"),
                                      F.col("label").cast("long")).withColumn("row", F.monotonically_increasing_id()),
                       "rows")
-    good, size = comparable(rows.where("label is not null"))
+    good = rows.where(usable("embedding") & F.col("label").isNotNull())
     nodes = work.store(good.groupBy("label", "embedding").agg(F.count("*").alias("copies"), F.min("vec_id").alias("first"))
-                       .withColumn("node", F.monotonically_increasing_id()), "nodes")
-    members = work.store(assign_cells(nodes, fit_cells(nodes, nodes.count()), size or 1, threshold), "members")
-    parts = members.groupBy("label", "cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
+                       .withColumn("size", F.size("embedding")).withColumn("node", F.monotonically_increasing_id()), "nodes")
+    many = nodes.groupBy("size").count().where(F.col("count") > CELL_SIZE).collect()
+    centres = {r["size"]: fit_cells(nodes.where(F.col("size") == r["size"]), r["count"]) for r in many}
+    members = work.store(assign_cells(nodes, centres, threshold), "members")
+    parts = members.groupBy("label", "size", "cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    blocks = (members.join(parts, ["label", "cell"]).withColumn("part", part)
+    blocks = (members.join(parts, ["label", "size", "cell"]).withColumn("part", part)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
               .withColumn("first", F.least("part", "other")).withColumn("second", F.greatest("part", "other"))
               .drop("parts", "other"))
 
     def compare(key: tuple, table: pa.Table) -> pa.Table:
-        return compare_block(table, size, threshold, key[2].as_py(), key[3].as_py())
+        return compare_block(table, key[1].as_py(), threshold, key[3].as_py(), key[4].as_py())
 
-    found = work.store(blocks.groupBy("label", "cell", "first", "second").applyInArrow(
+    found = work.store(blocks.groupBy("label", "size", "cell", "first", "second").applyInArrow(
         compare, "node long, links long, to long"), "found")
     groups = connected_components(work, found.select(F.col("node").alias("a"), F.col("to").alias("b")))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))

@@ -20,14 +20,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightwx.llm.tables import Workspace, read_table
-from flightwx.llm.vectors import comparable, matrix, unit
+from flightwx.llm.vectors import by_length, matrix, unit, usable
 
 CODE_BITS = 512
 BOUND = 2.5
 QUERY_BLOCK = 2048
 VECTOR_BLOCK = 8192
-CODED = "vec_id long, embedding array<float>, code binary, scale double"
-FOUND = "query_id long, vec_id long, score double"
+CODED = "vec_id long, embedding array<float>, is_query boolean, code binary, scale double"
+FOUND = "query_row long, query_id long, vec_id long, score double"
 
 
 def rotation(size: int, bits: int, seed: int = 7) -> np.ndarray:
@@ -36,21 +36,28 @@ def rotation(size: int, bits: int, seed: int = 7) -> np.ndarray:
     return q.T
 
 
-def encode_vectors(vectors: DataFrame, size: int, bits: int = CODE_BITS) -> DataFrame:
-    """Code and correction scalar of each vector; bits are at least its length."""
-    bits = -(-max(bits, size) // 8) * 8
+def code_bits(size: int, bits: int) -> int:
+    """Bits of a code: whole bytes, and no fewer than the vector's length."""
+    return -(-max(bits, size) // 8) * 8
+
+
+def encode_vectors(vectors: DataFrame, bits: int = CODE_BITS) -> DataFrame:
+    """``vectors`` (vec_id, embedding, is_query) with their codes and correction scalars."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        turn = rotation(size, bits)
+        turns: dict[int, np.ndarray] = {}
         for batch in batches:
-            turned = unit(matrix(batch["embedding"], size)) @ turn
-            codes = np.packbits(turned > 0, axis=1)
-            yield pa.record_batch({
-                "vec_id": batch["vec_id"], "embedding": batch["embedding"],
-                "code": pa.array([c.tobytes() for c in codes], pa.binary()),
-                "scale": pa.array(np.abs(turned).sum(axis=1) / np.sqrt(bits))})
-
-    return vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<float>")).mapInArrow(
+            for size, rows in by_length(batch):
+                if size not in turns:
+                    turns = {size: rotation(size, code_bits(size, bits))}
+                turned = unit(matrix(rows["embedding"], size)) @ turns[size]
+                codes = np.packbits(turned > 0, axis=1)
+                yield pa.record_batch([
+                    *rows.columns, pa.array([c.tobytes() for c in codes], pa.binary()),
+                    pa.array(np.abs(turned).sum(axis=1) / np.sqrt(turned.shape[1]))],
+                    names=[*rows.schema.names, "code", "scale"])
+
+    return vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<float>"), "is_query").mapInArrow(
         encode, CODED)
 
 
@@ -68,30 +75,32 @@ def nearest_vectors(work: Workspace, vectors: DataFrame, is_query: Column, k: in
     """The ``k`` rows of ``vectors`` (vec_id, embedding) nearest by cosine to each query row.
 
     Returns query_id, rank (from 1), vec_id and score (the exact cosine); ties go to the
-    smaller vec_id, and a query is no neighbour of its own id.  Vectors that are null, zero
-    or hold null or non-finite numbers take no part, nor do those of another length than
-    most.  Fewer than ``k`` candidates are all returned; an empty table gives no rows.
+    smaller vec_id, and a query is no neighbour of its own id.  Vectors are compared with those
+    of their own length.  Null and zero ones and those that hold null or non-finite numbers take no
+    part.  A repeated row is a query, and a candidate, of its own.  Fewer than ``k`` candidates
+    are all returned; an empty table gives no rows.
     """
-    good, size = comparable(vectors)
-    if not size:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    coded = work.store(encode_vectors(good, size, bits).withColumn("is_query", F.coalesce(is_query, F.lit(False))),
-                       "coded")
-    # of equal vectors, more than k beside the query's own can't be among its nearest
-    copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    candidates = work.store(coded.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy", "is_query"),
-                            "candidates")
-    queries = coded.where("is_query").select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"))
+    good = vectors.where(usable("embedding")).withColumn("is_query", F.coalesce(is_query, F.lit(False)))
+    coded = work.store(encode_vectors(good, bits).withColumn("row", F.monotonically_increasing_id())
+                       .withColumn("size", F.size("embedding")), "coded")
+    # of equal vectors, those of the first k + 1 ids hold k that aren't the query's own
+    copy = F.row_number().over(Window.partitionBy("embedding", "vec_id").orderBy("row"))
+    place = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    candidates = work.store(coded.withColumn("copy", copy).withColumn("place", place)
+                            .where((F.col("copy") <= k) & (F.col("place") <= k + 1))
+                            .select("size", "vec_id", "embedding", "code", "scale"), "candidates")
+    queries = coded.where("is_query").select("size", F.col("row").alias("query_row"), F.col("vec_id").alias("query_id"),
+                                             F.col("embedding").alias("query"))
     rows, columns = (-(-max(frame.count(), 1) // block) for frame, block in
                      ((queries, QUERY_BLOCK), (candidates, VECTOR_BLOCK)))
 
     def search(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
-        query_id, vec_id = left["query_id"].to_numpy(), right["vec_id"].to_numpy()
+        size, query_id, vec_id = key[0].as_py(), left["query_id"].to_numpy(), right["vec_id"].to_numpy()
         out = []
         if len(vec_id) and len(query_id):
             query, vector = unit(matrix(left["query"], size)), matrix(right["embedding"], size)
-            bits_used = 8 * len(right["code"][0].as_py())
-            cosine, error = estimate(right["code"], right["scale"].to_numpy(), query @ rotation(size, bits_used))
+            turned = query @ rotation(size, code_bits(size, bits))
+            cosine, error = estimate(right["code"], right["scale"].to_numpy(), turned)
             norms = np.sqrt((vector * vector).sum(axis=1))
             raw = matrix(left["query"], size)
             for i, q in enumerate(query_id):
@@ -100,18 +109,18 @@ def nearest_vectors(work: Workspace, vectors: DataFrame, is_query: Column, k: in
                 keep = np.flatnonzero((cosine[:, i] + error >= limit) & (vec_id != q))
                 score = (vector[keep] * raw[i]).sum(axis=1) / (norms[keep] * np.sqrt((raw[i] * raw[i]).sum()))
                 best = np.lexsort((vec_id[keep], -score))[:k]
-                out.append((np.full(len(best), q), vec_id[keep][best], score[best]))
-        parts = [np.concatenate(x) for x in zip(*out, strict=True)] if out else [[], [], []]
-        return pa.table([pa.array(parts[0], pa.int64()), pa.array(parts[1], pa.int64()),
-                         pa.array(parts[2], pa.float64())], names=["query_id", "vec_id", "score"])
+                out.append((np.full(len(best), i), vec_id[keep][best], score[best]))
+        of, near, score = (np.concatenate(x) for x in zip(*out, strict=True)) if out else ([], [], [])
+        found = left.select(["query_row", "query_id"]).take(pa.array(of, pa.int64()))
+        return found.append_column("vec_id", pa.array(near, pa.int64())).append_column("score", pa.array(score, pa.float64()))
 
     def numbers(n: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
-    left = queries.withColumn("row", F.pmod(F.xxhash64("query_id"), rows).cast("int")).withColumn("column", numbers(columns))
+    left = queries.withColumn("row", F.pmod(F.xxhash64("query_row"), rows).cast("int")).withColumn("column", numbers(columns))
     right = candidates.withColumn("column", F.pmod(F.xxhash64("vec_id"), columns).cast("int")).withColumn("row", numbers(rows))
-    found = left.groupBy("row", "column").cogroup(right.groupBy("row", "column")).applyInArrow(search, FOUND)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    found = left.groupBy("size", "row", "column").cogroup(right.groupBy("size", "row", "column")).applyInArrow(search, FOUND)
+    rank = F.row_number().over(Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
@@ -14,12 +17,11 @@ def usable(embedding: str) -> Column:
     return F.coalesce(~broken & F.exists(embedding, lambda x: x != 0), F.lit(False))
 
 
-def comparable(vectors: DataFrame) -> tuple[DataFrame, int]:
-    """Usable vectors of the commonest length, and that length (0 if there are none)."""
-    good = vectors.where(usable("embedding"))
-    top = good.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    size = top["n"] if top else 0
-    return good.where(F.size("embedding") == size), size
+def by_length(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The rows of a batch for each length of ``embedding``: only equally long ones compare."""
+    lengths = pc.list_value_length(batch["embedding"]).to_numpy(zero_copy_only=False)
+    for length in np.unique(lengths):
+        yield int(length), batch.filter(pa.array(lengths == length))
 
 
 def matrix(column: pa.Array | pa.ChunkedArray, size: int) -> np.ndarray:

@@ -52,6 +52,17 @@ def test_few_or_no_vectors(spark, work):
     assert nearest_vectors(work, df.limit(0), F.lit(True)).count() == 0
 
 
+def test_vectors_of_every_length_and_repeated_rows(spark, work):
+    rows = [(1, [1.0, 0.0], 1), (2, [1.0, 0.0], 1), (3, [1.0, 0.01], 1), (4, [0.0, 1.0], 1),
+            *((i, [1.0, float(i) / 100, 0.0], 1) for i in range(5, 12))]
+    df = spark.createDataFrame([(*r, "x", "y") for r in [rows[0]] * 5 + rows], SCHEMA)
+    got = sorted((r["query_id"], r["rank"], r["vec_id"]) for r in
+                 nearest_vectors(work, df, F.col("vec_id").isin(1, 4, 5), k=2).collect())
+    assert got == [(1, 1, 2)] * 6 + [(1, 2, 3)] * 6 + [(4, 1, 3), (4, 2, 1), (5, 1, 6), (5, 2, 7)]
+    links = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vector_groups(work, df).collect()}
+    assert links == {1: (7, 1), 2: (7, 1), 3: (7, 1), 4: (0, 4)} | {i: (6, 5) for i in range(5, 12)}
+
+
 def test_links_and_groups_match_brute_force(spark, work):
     data, df = table(spark)
     near = cosines(data) >= 0.98
