@@ -124,9 +124,9 @@ def score_contexts(work: Workspace, docs: DataFrame, scanned: DataFrame, rounds:
                    min_values: int = MIN_VALUES, min_score: float = MIN_SCORE) -> DataFrame:
     """Score from 0 to 1 of each context (kind, context) that leads to ``min_values`` values or more.
 
-    Common phrases are ruled out first: where a context already occurs too often in one
-    document of ``PRUNING_SHARE`` to reach ``min_score`` in all of them, it isn't counted
-    further and takes no part."""
+    A context that occurs too often in all texts to reach ``min_score`` takes no part.  Most such
+    phrases already do in one of every ``PRUNING_SHARE`` texts; as they can only occur more often
+    in all texts, they are left out of the full count, which doesn't change the result."""
     def mentions(column: str, seed: float) -> DataFrame:
         return scanned.select(F.explode(column).alias("s")).select("s.kind", "s.context", "s.value",
                                                                    F.lit(seed).alias("seed"))
@@ -139,15 +139,16 @@ def score_contexts(work: Workspace, docs: DataFrame, scanned: DataFrame, rounds:
     part = docs.where(F.pmod(F.xxhash64("text"), PRUNING_SHARE) == 0)
     common = context_counts(part, uses.select("context")).join(uses, "context").where(
         F.col("occurrences") * min_score > F.col("uses")).select("context")
-    specific = work.store(uses.join(common, "context", "left_anti").select("context"), "specific")
-    links = work.store(links.join(specific, "context"), "specific-links")
-    occurrences = work.store(context_counts(docs, specific), "occurrences")
+    rest = work.store(uses.join(common, "context", "left_anti"), "rest")
+    counted = rest.join(context_counts(docs, rest.select("context")), "context", "left").fillna(0, ["occurrences"])
+    occurrences = work.store(counted.where(F.col("occurrences") * min_score <= F.col("uses")).drop("uses"), "occurrences")
+    links = work.store(links.join(occurrences.select("context"), "context"), "specific-links")
     values = links.groupBy("kind", "value").agg(F.max("seed").alias("score"))
     scores = None
     for _ in range(rounds):
         led = links.join(values, ["kind", "value"]).groupBy("kind", "context").agg(
             F.sum(F.col("n") * F.col("score")).alias("good"), F.sum("n").alias("n"))
-        scores = work.store(led.join(occurrences, "context", "left").select(
+        scores = work.store(led.join(occurrences, "context").select(
             "kind", "context", (F.col("good") / F.greatest("n", "occurrences")).alias("score")), "scores")
         values = links.join(scores.withColumnRenamed("score", "by"), ["kind", "context"]).groupBy(
             "kind", "value").agg(F.max(F.greatest("seed", "by")).alias("score"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+from flightwx.llm import personal_data
 from flightwx.llm.personal_data import KINDS, find_personal_data, redact
 
 PLAIN = {
@@ -50,6 +51,19 @@ def test_context_discovers_other_forms(spark, work):
     assert not found[100]["found"] and not found[101]["spans"] and not found[205]["spans"]
 
 
+def test_leaving_out_common_phrases_early_changes_nothing(spark, work, monkeypatch):
+    rows = [(i, f"note {i} phone number: +1 555 010 {1000 + i} end") for i in range(30)]
+    rows += [(100 + i, f"their number: 555 01{10 + i} 22 end, phone number: 555 01{10 + i} 22 end") for i in range(9)]
+    rows += [(200 + i, f"their number: {word}") for i, word in enumerate(["one", "two", "three"] * 20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = []
+    for share in (1, 3, 10**9):
+        monkeypatch.setattr(personal_data, "PRUNING_SHARE", share)
+        found.append(sorted(str(tuple(r)) for r in find_personal_data(work, docs).collect()))
+    assert found[0] == found[1] == found[2]
+    assert sum("0199" in r or "555 0110 22" in r for r in found[0]) > 0
+
+
 def test_redaction_keeps_rows_and_columns(spark, work, odd_docs, no_docs):
     rows = [(1, "write to a.b@c.org or 1.2.3.4 now", 33, "s"), (1, "write to a.b@c.org or 1.2.3.4 now", 33, "s"),
             (2, "nothing", 7, None), (None, None, None, None), (3, "é +1 555 0100 99", 16, "s")]
