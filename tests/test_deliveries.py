@@ -51,3 +51,16 @@ def test_random_deliveries_match_sequential_rule_and_split_runs(spark):
     second = delivery_writes(df.where(df.loaded_ts > D[2]), ["k"], ["k", "v"])
     split = {tuple(r) for r in upsert(first, second, ["k"]).collect()}
     assert split == whole
+
+
+def test_writes_and_conflicts_shuffle_their_rows_once(spark):
+    rows = frame(spark, [("a", "1", D[0]), ("a", "2", D[1]), ("b", "1", D[0])])
+    for found in (delivery_writes(rows, ["k"], ["k", "v"]), delivery_conflicts(rows, ["k"], ["k", "v"])):
+        assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_payloads_that_differ_only_in_which_value_is_missing_conflict(spark):
+    rows = spark.createDataFrame([("a", 1, None, D[0]), ("a", None, 1, D[0])],
+                                 "k string, v int, w int, loaded_ts timestamp_ntz")
+    assert [(r["n_rows"], r["n_payloads"]) for r in delivery_conflicts(rows, ["k"], ["k", "v", "w"]).collect()] == [(2, 2)]
+    assert delivery_writes(rows, ["k"], ["k", "v", "w"]).count() == 0
