@@ -32,3 +32,10 @@ def test_colliding_flights_leave_no_rows(spark):
     loads.load_flight_facts(spark, wh, airports)
     assert loads.read_staged_flights(spark, wh).count() == 2
     assert loads.read_facts(spark, wh).count() == 0
+
+
+def test_the_report_of_dropped_flights_shuffles_them_once(spark):
+    airports = spark.createDataFrame([(1, "AAA", "KAAA")], "airport_dk bigint, iata_code string, icao_code string")
+    staged = spark.createDataFrame(spark.sparkContext.parallelize([], 1), schemas.STAGED_FLIGHTS)
+    plan = loads.dropped_flights(staged, airports)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(flight_dep_scheduled_ts") == 1
