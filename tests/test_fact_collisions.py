@@ -39,3 +39,12 @@ def test_the_report_of_dropped_flights_shuffles_them_once(spark):
     staged = spark.createDataFrame(spark.sparkContext.parallelize([], 1), schemas.STAGED_FLIGHTS)
     plan = loads.dropped_flights(staged, airports)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("hashpartitioning(flight_dep_scheduled_ts") == 1
+
+
+def test_only_midnight_flights_are_shuffled(spark):
+    """No other flights can share a detail key, so the rest stay where they are."""
+    airports = spark.createDataFrame([(1, "AAA", "KAAA")], "airport_dk bigint, iata_code string, icao_code string")
+    staged = spark.createDataFrame(spark.sparkContext.parallelize([], 1), schemas.STAGED_FLIGHTS)
+    for rows in (loads.dropped_flights(staged, airports), loads.stored_fact_rows(staged, airports)):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "crs_dep_time" in plan and "IN (0,1440)" in plan[plan.index("hashpartitioning(flight_dep_scheduled_ts"):]
