@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flightwx import schemas
 from flightwx.operators import cursors
-from flightwx.operators.deliveries import delivery_conflicts
+from flightwx.operators.deliveries import delivery_conflicts, payload_hashes
 from flightwx.operators.intervals import validity_intervals, weather_flags
 from flightwx.operators.tables import append, replace_deliveries
 from flightwx.operators.validate import (
@@ -100,24 +100,26 @@ def run_distinct_flight_payloads(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.coalesce("distinct_keys", F.lit(0)).alias("distinct_keys"))
 
 
+def flight_corrections(typed: DataFrame) -> DataFrame:
+    """Flights of ``typed`` that were delivered more than once and whose values changed.
+
+    Only keys, stamps, delays and the hashes of all values are shuffled, once."""
+    values = [c for c in schemas.STAGED_FLIGHT_PAYLOAD if c not in schemas.FLIGHT_KEY]
+    versions = typed.select(*schemas.FLIGHT_KEY, "loaded_ts", "dep_delay_minutes", *payload_hashes(values))
+    delay = F.col("dep_delay_minutes")
+    changed = F.coalesce(F.min(delay) < F.max(delay), F.lit(False)) | F.count_if(delay.isNull()).between(
+        1, F.count(F.lit(1)) - 1)
+    per_key = versions.repartition(*schemas.FLIGHT_KEY).groupBy(*schemas.FLIGHT_KEY).agg(
+        F.size(F.collect_set("loaded_ts")).cast("bigint").alias("n_deliveries"),
+        F.size(F.collect_set(F.struct("_h1", "_h2"))).cast("bigint").alias("n_versions"),
+        F.min("loaded_ts").alias("first_loaded_ts"), F.max("loaded_ts").alias("last_loaded_ts"),
+        changed.alias("delay_changed"))
+    return per_key.where((F.col("n_deliveries") >= 2) & (F.col("n_versions") >= 2))
+
+
 def run_flight_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Flights delivered more than once whose values changed between deliveries."""
-    typed = typed_flights(Inputs(spark, sf_dir).flights())
-    versions = (typed.groupBy(*schemas.FLIGHT_KEY, "loaded_ts", *[
-        c for c in schemas.STAGED_FLIGHT_PAYLOAD if c not in schemas.FLIGHT_KEY]).count())
-    per_key = versions.groupBy(*schemas.FLIGHT_KEY).agg(
-        F.count_distinct("loaded_ts").alias("n_deliveries"),
-        F.count_distinct(F.struct(*schemas.STAGED_FLIGHT_PAYLOAD)).alias("n_versions"),
-        F.min("loaded_ts").alias("first_loaded_ts"),
-        F.max("loaded_ts").alias("last_loaded_ts"),
-        F.count_distinct("dep_delay_minutes").alias("_delays"),
-        F.count_if(F.col("dep_delay_minutes").isNull()).alias("_null_delays"),
-        F.count(F.lit(1)).alias("_n"))
-    changed = (F.col("_delays") > 1) | ((F.col("_null_delays") > 0)
-                                        & (F.col("_null_delays") < F.col("_n")))
-    return per_key.where((F.col("n_deliveries") >= 2) & (F.col("n_versions") >= 2)).select(
-        *schemas.FLIGHT_KEY, "n_deliveries", "n_versions", "first_loaded_ts",
-        "last_loaded_ts", changed.alias("delay_changed"))
+    return flight_corrections(typed_flights(Inputs(spark, sf_dir).flights()))
 
 
 def run_late_arrivals(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,7 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import types as T
+
+from flightwx import schemas
 from flightwx.operators.deliveries import delivery_conflicts, delivery_writes, upsert
+from flightwx.plans import feeds
 
 D = [dt.datetime(2024, 4, d) for d in range(1, 6)]
 
@@ -64,3 +68,17 @@ def test_payloads_that_differ_only_in_which_value_is_missing_conflict(spark):
                                  "k string, v int, w int, loaded_ts timestamp_ntz")
     assert [(r["n_rows"], r["n_payloads"]) for r in delivery_conflicts(rows, ["k"], ["k", "v", "w"]).collect()] == [(2, 2)]
     assert delivery_writes(rows, ["k"], ["k", "v", "w"]).count() == 0
+
+
+def test_corrections_are_found_with_one_shuffle(spark):
+    """Made-up flights: 1 changes its delay, 2 its aircraft, 3 repeats itself, 4 loses its delay."""
+    versions = [("1", 5.0, "A", D[0]), ("1", 9.0, "A", D[1]), ("2", 5.0, "A", D[0]), ("2", 5.0, "B", D[2]),
+                ("2", 5.0, "B", D[3]), ("3", 5.0, "A", D[0]), ("3", 5.0, "A", D[1]), ("4", 5.0, "A", D[0]), ("4", None, "A", D[1])]
+    names = [*schemas.STAGED_FLIGHT_PAYLOAD, "loaded_ts"]
+    fields = T.StructType([f for f in schemas.STAGED_FLIGHTS_STORED.fields if f.name in names])
+    rows = [dict(zip(("flight_number", "dep_delay_minutes", "tail_number", "loaded_ts"), v)) for v in versions]
+    typed = spark.createDataFrame([[r.get(c) for c in fields.names] for r in rows], fields)
+    found = feeds.flight_corrections(typed)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert {(r["flight_number"], r["n_deliveries"], r["n_versions"], r["last_loaded_ts"], r["delay_changed"])
+            for r in found.collect()} == {("1", 2, 2, D[1], True), ("2", 3, 2, D[3], False), ("4", 2, 2, D[1], True)}
