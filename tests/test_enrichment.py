@@ -11,6 +11,7 @@ import pytest
 from flightwx.operators.intervals import previous_row
 from flightwx.operators.nearest import nearest_sites
 from flightwx.plans import enrichment, enrichment_sql, frames
+from flightwx.plans.runs import Inputs
 from tests.compare import assert_same_rows
 
 
@@ -57,3 +58,9 @@ def test_nearest_sites_equal_brute_force(spark):
         nearest = min(distances.values())
         assert found[place]["distance_km"] == pytest.approx(nearest, abs=1e-6)
         assert distances[found[place]["site"]] == pytest.approx(nearest, abs=1e-6)
+
+
+def test_detail_flights_are_shuffled_once(spark, small_dir):
+    inp = Inputs(spark, small_dir)
+    plan = frames.flight_facts(inp.flights(), inp.airports())._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
