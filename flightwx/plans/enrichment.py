@@ -164,44 +164,63 @@ def departure_features(mart: DataFrame, facts: DataFrame, history: DataFrame, cu
     """Every departure with the weather reports and the departures of its airport in the
     ``hours`` up to its cutoff, ``cutoff_hours`` before it is due.
 
-    Reports, departures and cutoffs share one time order, and a window that ends at each
-    cutoff sums up what lies in it; nothing later can enter.  Airports are cut into days, and
-    what happened in the last ``hours`` of a day is given to the next day too."""
+    Reports, departures and cutoffs share one time order.  What happens counts from its own time
+    and is taken off again ``hours`` later, so a running total at each cutoff is the sum of its
+    ``hours``, however busy the airport is; nothing later can enter.  Airports are cut into days,
+    and what happened in the last ``hours`` of a day is given to the next day too."""
     span = F.make_dt_interval(hours=F.lit(hours))
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("at"))
+    in_order = Window.partitionBy("airport_dk", "day").orderBy("micros")
+    so_far = in_order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def steps(events: DataFrame) -> DataFrame:
+        """Each event twice in every day that it counts in: with ``sign`` 1 at its time, -1 at its end."""
+        day = time_bucket(F.col("at"), "DAY")
+        lasts = time_bucket(F.col("at") + span, "DAY") > day
+        return (events.withColumn("day", F.explode(F.when(lasts, F.array(day, day + 1)).otherwise(F.array(day))))
+                .withColumn("sign", F.explode(F.array(F.lit(1), F.lit(-1))))
+                .withColumn("at", F.when(F.col("sign") == 1, F.col("at")).otherwise(F.col("at") + span))
+                .withColumn("micros", micros))
+
+    # The greatest gust is no sum, so reports, which are few, are looked at again at every step.
+    recent = in_order.rangeBetween(-hours * 3_600_000_000 + 1, Window.currentRow)
+    new = F.col("sign") == 1
     wet = (F.greatest(*PRECIPITATION) == 1).cast("int")
-    reports = history.select(
-        "airport_dk", F.col("date_start").alias("at"), F.lit(1).alias("obs"), wet.alias("wet"), "max_gws",
-        F.struct(F.col("date_start").alias("at"), "t", "w_speed").alias("reading"))
+    reports = steps(history.select("airport_dk", F.col("date_start").alias("at"), wet.alias("wet"), "max_gws",
+                                   F.struct(F.col("date_start").alias("at"), "t", "w_speed").alias("reading")))
+    weather = reports.select("airport_dk", "day", "micros", F.struct(
+        F.count_if(new).over(recent).alias("n_obs"), F.sum(F.when(new, F.col("wet"))).over(recent).alias("n_wet_obs"),
+        F.max(F.when(new, F.col("max_gws"))).over(recent).alias("max_gust"),
+        F.max(F.when(new, F.col("reading"))).over(recent).alias("last")).alias("weather"))
     flown = facts.select(
         F.col("airport_origin_dk").alias("airport_dk"),
         F.when(F.col("cancelled") == 1, F.col("flight_dep_scheduled_ts"))
         .when(F.col("cancelled") == 0, F.col("flight_dep_actual_ts")).alias("at"),
-        (F.col("cancelled") == 0).cast("int").alias("departed"), F.col("cancelled").alias("gone"),
+        F.col("cancelled").alias("gone"),
         F.when(F.col("cancelled") == 0, F.col("dep_delay_minutes")).alias("delay")).where("at is not null")
-    day = F.expr("INTERVAL 1 DAY")
-    events = reports.unionByName(flown, allowMissingColumns=True)
-    bucket = time_bucket(F.col("at"), "DAY")
-    events = events.withColumn("day", F.explode(
-        F.when(F.col("at") + span >= F.date_trunc("DAY", "at").cast("timestamp_ntz") + day, F.array(bucket, bucket + 1))
-        .otherwise(F.array(bucket))))
+    moments = steps(flown.groupBy("airport_dk", "at").agg(
+        F.count_if(F.col("gone") == 0).alias("n_departed"), F.sum("gone").alias("n_cancelled"),
+        F.coalesce(F.sum("delay"), F.lit(0.0)).alias("delay"), F.count("delay").alias("n_delays")))
+    totals = ["n_departed", "n_cancelled", "delay", "n_delays"]
+    changes = moments.select("airport_dk", "day", "micros", *[(F.col(c) * F.col("sign")).alias(c) for c in totals])
     cutoff = F.col("flight_dep_scheduled_ts") - F.make_dt_interval(hours=F.lit(cutoff_hours))
-    points = mart.select(*KEY, "dep_delay_minutes", "cancelled", F.col("airport_origin_dk").alias("airport_dk"),
-                         cutoff.alias("at"), time_bucket(cutoff, "DAY").alias("day"), F.lit(True).alias("point"))
-    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("at"))
-    before = (Window.partitionBy("airport_dk", "day").orderBy("micros")
-              .rangeBetween(-hours * 3_600_000_000 + 1, Window.currentRow))
-    rows = points.unionByName(events, allowMissingColumns=True).withColumn("micros", micros)
-    features = {"n_obs": F.sum("obs"), "n_wet_obs": F.sum("wet"), "max_gust": F.max("max_gws"),
-                "last": F.max("reading"), "n_departed": F.sum("departed"), "avg_delay": F.avg("delay"),
-                "n_cancelled": F.sum("gone")}
-    found = rows.withColumns({name: value.over(before) for name, value in features.items()}).where("point")
+    cutoffs = mart.select(F.col("airport_origin_dk").alias("airport_dk"), cutoff.alias("at")).distinct().select(
+        "airport_dk", time_bucket(F.col("at"), "DAY").alias("day"), micros.alias("micros"), F.col("at").alias("cutoff_ts"))
+    rows = cutoffs.unionByName(weather, allowMissingColumns=True).unionByName(changes, allowMissingColumns=True)
+    known = (rows.withColumns({"weather": F.last("weather", ignorenulls=True).over(so_far),
+                               **{c: F.sum(c).over(so_far) for c in totals}})
+             .where("cutoff_ts is not null").withColumnRenamed("airport_dk", "airport_origin_dk")
+             .select("airport_origin_dk", "cutoff_ts", "weather.*", *totals))
+    found = mart.select(*KEY, "dep_delay_minutes", "cancelled", cutoff.alias("cutoff_ts")).join(
+        known, ["airport_origin_dk", "cutoff_ts"])
 
     def count(name: str) -> F.Column:
         return F.coalesce(name, F.lit(0)).cast("long").alias(name)
 
-    return found.select(*KEY, F.col("at").alias("cutoff_ts"), count("n_obs"), count("n_wet_obs"), "max_gust",
+    average = F.when(F.col("n_delays") > 0, F.col("delay") / F.col("n_delays"))
+    return found.select(*KEY, "cutoff_ts", count("n_obs"), count("n_wet_obs"), "max_gust",
                         F.col("last.t").alias("last_t"), F.col("last.w_speed").alias("last_w_speed"),
-                        count("n_departed"), "avg_delay", count("n_cancelled"), "dep_delay_minutes", "cancelled")
+                        count("n_departed"), average.alias("avg_delay"), count("n_cancelled"), "dep_delay_minutes", "cancelled")
 
 
 def run_departure_features(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -64,3 +64,10 @@ def test_detail_flights_are_shuffled_once(spark, small_dir):
     inp = Inputs(spark, small_dir)
     plan = frames.flight_facts(inp.flights(), inp.airports())._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_features_keep_running_totals_of_departures(spark, small_dir):
+    """A window that slides over departures looks at every one of the last hours again."""
+    plan = enrichment.run_departure_features(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    windows = [line for line in plan.splitlines() if "Window [" in line and "n_departed" in line]
+    assert windows and all("unboundedpreceding" in line and "-21599999999" not in line for line in windows)
