@@ -341,7 +341,7 @@ def run_approx_route_heavy_hitters(spark: SparkSession, sf_dir: str,
     the report allows."""
     inp = Inputs(spark, sf_dir)
     facts = frames.flight_facts(inp.flights(), inp.airports()).select("origin_code", "dest_code")
-    routes = facts.groupBy("origin_code", "dest_code").agg(F.count(F.lit(1)).alias("_n"))
+    routes = frames.stored(facts.groupBy("origin_code", "dest_code").agg(F.count(F.lit(1)).alias("_n")), "routes")
     total = routes.agg(F.sum("_n")).first()[0] or 0
     return routes.where(F.col("_n") >= F.lit(share * total)).select(
         "origin_code", "dest_code", F.col("_n").cast("double").alias("approx_flights"))
