@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from flightwx import schemas
 from flightwx.operators.deliveries import delivery_conflicts, delivery_writes, upsert
+from flightwx.operators.tables import replace_deliveries
 from flightwx.plans import feeds
 
 D = [dt.datetime(2024, 4, d) for d in range(1, 6)]
@@ -82,3 +83,17 @@ def test_corrections_are_found_with_one_shuffle(spark):
     assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert {(r["flight_number"], r["n_deliveries"], r["n_versions"], r["last_loaded_ts"], r["delay_changed"])
             for r in found.collect()} == {("1", 2, 2, D[1], True), ("2", 3, 2, D[3], False), ("4", 2, 2, D[1], True)}
+
+
+def test_reports_keep_deliveries_of_a_day_in_one_partition(spark, tmp_path):
+    def write(values, **more):
+        rows = [(v, D[0] + dt.timedelta(minutes=m)) for m, v in values]
+        replace_deliveries(spark.createDataFrame(rows, "v string, loaded_ts timestamp_ntz"), path, **more)
+        return sorted((r["loaded_ts"].minute, r["v"]) for r in spark.read.schema("v string, loaded_ts timestamp_ntz").parquet(path).collect())
+
+    path = f"{tmp_path}/report"
+    assert write([(1, "a"), (2, "b"), (3, "c")]) == [(1, "a"), (2, "b"), (3, "c")]
+    assert len(list(tmp_path.glob("report/delivery=*"))) == 1
+    assert write([(2, "x"), (4, "d")]) == [(1, "a"), (2, "x"), (3, "c"), (4, "d")]
+    assert write([], deliveries=[D[0] + dt.timedelta(minutes=m) for m in (1, 2, 3)]) == [(4, "d")]
+    assert write([], deliveries=[D[0] + dt.timedelta(minutes=4)]) == []
