@@ -64,6 +64,11 @@ def test_writes_and_conflicts_shuffle_their_rows_once(spark):
         assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
 
 
+def test_rows_are_sorted_without_a_copy_of_their_payload(spark):
+    writes = delivery_writes(frame(spark, [("a", "1", D[0])]), ["k"], ["k", "v"])
+    assert "struct(" not in writes._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_payloads_that_differ_only_in_which_value_is_missing_conflict(spark):
     rows = spark.createDataFrame([("a", 1, None, D[0]), ("a", None, 1, D[0])],
                                  "k string, v int, w int, loaded_ts timestamp_ntz")
